@@ -7,3 +7,17 @@ transform; only the sinks write anything.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value():
+    # Python code that runs inside tasks (the page parser, Arrow-batched name
+    # normalisation) is sent with the task, so executors need no installed copy.
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_by_value()
