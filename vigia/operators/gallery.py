@@ -10,7 +10,9 @@ from vigia.schemas import CARD_COLUMNS, GALLERY_COLUMNS
 
 GALLERY_TITLE = "Registros de acionamento com foto"
 
-LATEST_FIRST = [F.col("data_hora").desc_nulls_last(), F.col("id_registro").desc()]
+def latest_first() -> list:
+    """Newest first: time descending with NULL last, then record id descending."""
+    return [F.col("data_hora").desc_nulls_last(), F.col("id_registro").desc()]
 
 
 def photo_filter(enriched: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def photo_filter(enriched: DataFrame) -> DataFrame:
 def latest_k(df: DataFrame, limit: int = 12) -> DataFrame:
     """The ``limit`` newest rows: time descending with NULL last, then record
     id descending.  Planned as a top-k, without a full sort."""
-    return df.orderBy(*LATEST_FIRST).limit(limit)
+    return df.orderBy(*latest_first()).limit(limit)
 
 
 def gallery_projection(df: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def latest_photos_per_group(enriched: DataFrame, group: str = "regiao",
     per-task limit before the shuffle, so a group holding most rows sends only
     ``limit`` rows per task.
     """
-    w = Window.partitionBy(group).orderBy(*LATEST_FIRST)
+    w = Window.partitionBy(group).orderBy(*latest_first())
     ranked = photo_filter(enriched).select(*GALLERY_COLUMNS, F.row_number().over(w).alias(rank_col))
     return ranked.where(F.col(rank_col) <= limit)
 

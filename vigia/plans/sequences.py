@@ -36,3 +36,8 @@ def implausible_speed_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.spike_days(_acts(spark, data_dir), 3.0, 7)
+
+
+def spatial_grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vigia.operators import spatial
+    return spatial.grid_hotspots(_acts(spark, data_dir), 100, 50)
