@@ -8,6 +8,8 @@ catalog and return it read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,11 +212,10 @@ def incremental_page_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -
     """Ingest pages in runs ordered by fetch time, then once more to show that
     a repeated run adds nothing."""
     pages = _pages(spark, data_dir)
-    raw_table = jobs.qualified(jobs.DATABASE, "activations_incremental")
-    done_table = jobs.qualified(jobs.DATABASE, "ingested_pages")
+    run = uuid.uuid4().hex[:12]
+    raw_table = jobs.qualified(jobs.DATABASE, f"activations_incremental_{run}")
+    done_table = jobs.qualified(jobs.DATABASE, f"ingested_pages_{run}")
     sinks.create_database(spark, jobs.DATABASE)
-    for table in (raw_table, done_table):
-        spark.sql(f"DROP TABLE IF EXISTS {sinks.quoted(table)}")
     fractions = [i / runs for i in range(1, runs)]
     cutoffs = pages.agg(F.percentile_approx("fetched_at", fractions).alias("q")).first()["q"]
     for cutoff in list(cutoffs) + [None]:

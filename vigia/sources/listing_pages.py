@@ -34,7 +34,7 @@ def parse_pages(pages: DataFrame, min_cells: int = 6,
     carried = [c for c in keep if c in pages.columns]
     source = pages.select(*carried, "html")
     sc = pages.sparkSession.sparkContext
-    if source.rdd.getNumPartitions() < sc.defaultParallelism:
+    if not source.isStreaming and source.rdd.getNumPartitions() < sc.defaultParallelism:
         source = source.repartition(sc.defaultParallelism, "page_id")
     parsed_fields = [f for f in PARSED_PAGE_SCHEMA.fields if f.name != "page_id"]
     schema = T.StructType([source.schema[c] for c in carried] + parsed_fields)
