@@ -107,7 +107,8 @@ def new_rows_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     that fetch.
     """
     pages = _pages(spark, data_dir)
-    parsed = parse_pages(pages)
+    # Stored once: the parse feeds both the row contents and the page list.
+    parsed = cut_lineage(parse_pages(pages))
     rows = raw_projection(data_rows(parsed), instant(PIPELINE_NOW),
                           extra=("page_id", "url", "fetched_at"))
     content = [x for x in RAW_COLUMNS if x != "ingested_at"]
