@@ -155,3 +155,17 @@ def test_gallery_document_orders_newest_first_and_handles_no_cards(spark):
     assert doc["n_cards"] == 2 and doc["html"].index("new.jpg") < doc["html"].index("old.jpg")
     empty = gallery.gallery_document(gallery.photo_cards(en, 0)).first()
     assert empty["n_cards"] == 0 and '<div class="galeria"></div>' in empty["html"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from(["a", "b", None]),
+                          st.sampled_from(["x.jpg", "", None])), min_size=0, max_size=25),
+       st.integers(0, 6))
+def test_selected_row_ids_equal_full_enrichment(spark, rows, limit):
+    # Few distinct values, so identical rows and ties on time are common.
+    df = raw(spark, [{"data_hora": None if h is None else t(h), "cliente_fone": p, "imagem_url": u}
+                     for h, p, u in rows])
+    fast = gallery.latest_photos_from_raw(df, instant(NOW), limit).collect()
+    full = gallery.latest_photos(enrich.enrich(df, instant(NOW)), limit).collect()
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(fast, key=key) == sorted(full, key=key)

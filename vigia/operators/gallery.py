@@ -48,6 +48,28 @@ def latest_photos_per_group(enriched: DataFrame, group: str = "regiao",
     return ranked.where(F.col(rank_col) <= limit)
 
 
+def latest_photos_from_raw(raw: DataFrame, now, limit: int = 12) -> DataFrame:
+    """:func:`latest_photos` of the enrichment of ``raw``, enriching only the
+    selected rows: a top-k pass picks them, then their ids are counted."""
+    from vigia.operators import selected
+    picked = photo_filter(raw).orderBy(*selected.newest_first_raw()).limit(limit).collect()
+    return latest_photos(selected.enrich_rows(raw, picked, now), limit)
+
+
+def latest_photos_per_region_from_raw(raw: DataFrame, now, limit: int = 3,
+                                      rank_col: str = "region_rank") -> DataFrame:
+    """:func:`latest_photos_per_group` by the built-in region rule, enriching
+    only the at most ``limit`` rows picked per region label."""
+    from vigia.functions import geo
+    from vigia.operators import selected
+    region = geo.region_label(F.col("latitude"), F.col("longitude"))
+    w = Window.partitionBy("_region").orderBy(*selected.newest_first_raw())
+    ranked = (photo_filter(raw).withColumn("_region", region)
+              .withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= limit))
+    picked = ranked.drop("_region", "_rk").collect()
+    return latest_photos_per_group(selected.enrich_rows(raw, picked, now), "regiao", limit, rank_col)
+
+
 def with_card_fields(gallery: DataFrame, show_zero_age: bool = False) -> DataFrame:
     """Add badges, labels and the escaped card fragment to gallery rows."""
     c = F.col

@@ -162,11 +162,12 @@ def phone_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_photo_activations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gallery.latest_photos(_enriched(spark, data_dir), 12)
+    return gallery.latest_photos_from_raw(_activations(spark, data_dir), instant(PIPELINE_NOW), 12)
 
 
 def photo_gallery_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gallery.photo_cards(_enriched(spark, data_dir), 12)
+    latest = gallery.latest_photos_from_raw(_activations(spark, data_dir), instant(PIPELINE_NOW), 12)
+    return gallery.with_card_fields(latest)
 
 
 def all_photo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +175,12 @@ def all_photo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gallery_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gallery.gallery_document(gallery.photo_cards(_enriched(spark, data_dir), 12))
+    return gallery.gallery_document(photo_gallery_cards(spark, data_dir))
 
 
 def latest_photos_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gallery.latest_photos_per_group(_enriched(spark, data_dir), "regiao", 3)
+    return gallery.latest_photos_per_region_from_raw(_activations(spark, data_dir),
+                                                     instant(PIPELINE_NOW), 3)
 
 
 def pages_to_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
