@@ -110,3 +110,54 @@ def test_forecast_is_mean_of_same_weekday(spark, sf001):
     rows = analytics.activation_volume_forecast(spark, sf001).collect()
     assert len({r["data_only"] for r in rows}) == 7
     assert all(r["forecast"] >= 0 and r["history_weeks"] == 4 for r in rows)
+
+
+def _brute_clusters(acts, radius_km=0.1, min_weight=5):
+    import numpy as np
+    placed = acts[acts.latitude.notna() & acts.longitude.notna()
+                  & acts.latitude.abs().le(90) & acts.longitude.abs().le(180)]
+    pts = placed.groupby(["latitude", "longitude"]).size().reset_index(name="w")
+    lat = np.radians(pts.latitude.to_numpy())
+    lon = np.radians(pts.longitude.to_numpy())
+    w = pts.w.to_numpy()
+    n = len(pts)
+    near = []
+    for i in range(n):
+        a = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat) * np.sin((lon - lon[i]) / 2) ** 2
+        d = 2 * 6371.0088 * np.arcsin(np.sqrt(np.clip(a, 0, 1)))
+        near.append(np.nonzero(d <= radius_km)[0])
+    core = [w[nb].sum() >= min_weight for nb in near]
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i in range(n):
+        if core[i]:
+            for j in near[i]:
+                if core[j]:
+                    ri, rj = find(i), find(j)
+                    if ri != rj:
+                        parent[max(ri, rj)] = min(ri, rj)
+    groups = defaultdict(list)
+    for i in range(n):
+        if core[i]:
+            groups[find(i)].append(i)
+    out = {}
+    for members in groups.values():
+        first = min((pts.latitude[i], pts.longitude[i]) for i in members)
+        for i in members:
+            out[(pts.latitude[i], pts.longitude[i])] = (int(w[i]), first[0], first[1], len(members))
+    return out
+
+
+def test_position_clusters_match_brute_force(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        want = _brute_clusters(_acts(data_dir))
+        got = {(r["latitude"], r["longitude"]): (r["weight"], r["cluster_lat"], r["cluster_lon"],
+                                                 r["cluster_size"])
+               for r in analytics.position_clusters(spark, data_dir).collect()}
+        assert got == want
