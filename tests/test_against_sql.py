@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL returns, on the
+"""Every query with DuckDB SQL for it returns what the SQL returns, on the
 regular tables and on the small copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Incremental ingest resumes without repeats; upserts are idempotent."""
+"""Incremental ingest resumes without repeats; upserts are idempotent.
+
+The listing pages built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

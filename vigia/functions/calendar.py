@@ -1,6 +1,6 @@
 """Calendar fields of an activation time, as Column expressions.
 
-Label values are Portuguese because they are part of the stored data contract.
+Label values are Portuguese because the stored tables hold them that way.
 """
 
 from __future__ import annotations

@@ -181,5 +181,5 @@ def name_variants(acts: DataFrame) -> DataFrame:
     return grouped.where(c("n_names") >= 2)
 
 
-def reference_instant(value: dt.datetime | str):
+def fixed_instant(value: dt.datetime | str):
     return F.lit(value).cast("timestamp")

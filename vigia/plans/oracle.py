@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the queries whose result plain SQL can state.
+"""DuckDB SQL stating the results of the queries that plain SQL can express.
 
 Each ``sql/<query>.sql`` file reads the stored tables as views named
 ``activations``, ``listing_pages`` and ``region_boxes`` and returns what the

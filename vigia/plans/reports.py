@@ -11,7 +11,7 @@ from vigia.schemas import RAW_COLUMNS
 from vigia.session import use_utc
 from vigia.sources.listing_pages import read_table
 
-# Reference instant of the inactivity report: the day after the stored history.
+# Fixed instant of the inactivity report: the day after the stored history.
 INACTIVITY_NOW = "2024-10-01 00:00:00"
 
 
@@ -86,7 +86,7 @@ def name_variants_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people.inactive_devices(_acts(spark, data_dir), people.reference_instant(INACTIVITY_NOW))
+    return people.inactive_devices(_acts(spark, data_dir), people.fixed_instant(INACTIVITY_NOW))
 
 
 def new_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
