@@ -50,3 +50,20 @@ def test_new_rows_per_fetch(spark):
     got = {r["page_id"]: (r["kept_rows"], r["distinct_rows"], r["new_rows"])
            for r in pipeline.new_rows_per_fetch(spark, folder).collect()}
     assert got == {1: (3, 2, 2), 2: (3, 3, 1), 3: (1, 1, 1), 4: (2, 2, 0), 6: (0, 0, 0)}
+
+
+def test_site_fetch_health(spark):
+    a, b = row(who="A (00)1-1"), row(who="B (00)2-2")
+    pages = [
+        (1, URL_A, "2024-01-01 10:00:00", page(a, b)),
+        (2, URL_A, "2024-01-01 10:30:00", page(a)),
+        (3, URL_A, "2024-01-01 11:00:00", "<p>erro</p>"),
+        (4, URL_B, "2024-01-01 12:00:00", page()),
+    ]
+    folder = _write_pages(spark, pages)
+    got = {r["url"]: r.asDict() for r in pipeline.site_fetch_health(spark, folder).collect()}
+    assert (got[URL_A]["fetches"], got[URL_A]["pages_without_table"], got[URL_A]["empty_tables"],
+            got[URL_A]["kept_rows"], got[URL_A]["new_rows"]) == (3, 1, 0, 3, 2)
+    assert got[URL_A]["mean_minutes_between_fetches"] == 30.0
+    assert (got[URL_B]["fetches"], got[URL_B]["empty_tables"], got[URL_B]["kept_rows"]) == (1, 1, 0)
+    assert got[URL_B]["mean_minutes_between_fetches"] is None

@@ -99,16 +99,13 @@ def fetched_rows(pages: DataFrame) -> DataFrame:
     return jobs.parsed_rows(pages, ingested_at=F.col("fetched_at"), extra=("page_id",))
 
 
-def new_rows_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fetch of a URL, the row contents no earlier fetch of it showed.
+def _fetch_rows(parsed: DataFrame) -> DataFrame:
+    """Per fetched page with a table: kept rows, distinct contents and contents
+    no earlier fetch of the same URL showed (fetch order: time, then page id).
 
-    A content is new on the first fetch (by fetch time, then page id) of its
-    URL that shows it, so each (url, content) is grouped once and credited to
-    that fetch.
+    A content is new on the first fetch of its URL that shows it, so each
+    (url, content) is grouped once and credited to that fetch.
     """
-    pages = _pages(spark, data_dir)
-    # Stored once: the parse feeds both the row contents and the page list.
-    parsed = cut_lineage(parse_pages(pages))
     rows = raw_projection(data_rows(parsed), instant(PIPELINE_NOW),
                           extra=("page_id", "url", "fetched_at"))
     content = [x for x in RAW_COLUMNS if x != "ingested_at"]
@@ -118,12 +115,12 @@ def new_rows_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("fetched_at", "page_id")).alias("_first"))
     new = first.groupBy(c("_first.page_id").alias("page_id")).agg(
         F.count(F.lit(1)).alias("new_rows"))
-    totals = per_page.groupBy("page_id", "url", "fetched_at").agg(
+    totals = per_page.groupBy("page_id").agg(
         F.sum("_n").cast("int").alias("kept_rows"),
         F.count(F.lit(1)).cast("int").alias("distinct_rows"))
     with_table = parsed.where(c("row_idx").isNull() & c("has_table")).select("page_id", "url",
                                                                               "fetched_at")
-    return (with_table.join(totals.drop("url", "fetched_at"), "page_id", "left")
+    return (with_table.join(totals, "page_id", "left")
             .join(new, "page_id", "left")
             .select("page_id", "url", "fetched_at",
                     F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
@@ -131,6 +128,39 @@ def new_rows_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("new_rows", F.lit(0)).cast("int").alias("new_rows")))
 
 
+def new_rows_per_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fetch of a URL, the row contents no earlier fetch of it showed."""
+    # Stored once: the parse feeds both the row contents and the page list.
+    parsed = cut_lineage(parse_pages(_pages(spark, data_dir)))
+    return _fetch_rows(parsed)
+
+
+def site_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing URL: how its fetches went.
+
+    fetches, pages without a table (error pages, NULL or empty bodies),
+    tables without kept rows, kept rows, new rows contributed (contents no
+    earlier fetch of the URL showed), first and last fetch, and the mean
+    minutes between consecutive fetches (NULL for a single fetch).
+    """
+    parsed = cut_lineage(parse_pages(_pages(spark, data_dir)))
+    pages = parsed.where(c("row_idx").isNull()).select("page_id", "url", "fetched_at", "has_table")
+    fetched = pages.join(_fetch_rows(parsed).select("page_id", "kept_rows", "new_rows"),
+                         "page_id", "left")
+    span_minutes = (F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / 6e7
+    return fetched.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(~c("has_table")).alias("pages_without_table"),
+        F.count_if(c("has_table") & (c("kept_rows") == 0)).alias("empty_tables"),
+        F.coalesce(F.sum("kept_rows"), F.lit(0)).cast("long").alias("kept_rows"),
+        F.coalesce(F.sum("new_rows"), F.lit(0)).cast("long").alias("new_rows"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.when(F.count(F.lit(1)) > 1, span_minutes / (F.count(F.lit(1)) - 1))
+        .alias("mean_minutes_between_fetches"),
+    )
+
+
 def enrich_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enriched table from the stored raw activations."""
     sinks.overwrite_table(_enriched(spark, data_dir), jobs.ENRICHED_TABLE, database=jobs.DATABASE)
