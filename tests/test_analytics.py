@@ -161,3 +161,27 @@ def test_position_clusters_match_brute_force(spark, sf001, odd):
                                                  r["cluster_size"])
                for r in analytics.position_clusters(spark, data_dir).collect()}
         assert got == want
+
+
+def test_forecast_values_match_brute_force(spark, sf01):
+    import datetime as dt
+    acts = _acts(sf01)
+    acts = acts[acts.data_hora.notna()].copy()
+    acts["d"] = acts.data_hora.dt.date
+    lat, lon = acts.latitude, acts.longitude
+    cotia = lat.between(-23.525, -23.510) & lon.between(-46.205, -46.185)
+    acts["regiao"] = "Região não mapeada"
+    acts.loc[lat.isna() | lon.isna(), "regiao"] = "Sem sinal GPS"
+    acts.loc[cotia, "regiao"] = "Cotia - Centro"
+    last = acts.d.max()
+    recent = acts[acts.d > last - dt.timedelta(days=28)]
+    want = {}
+    for region in acts.regiao.unique():
+        for k in range(1, 8):
+            day = last + dt.timedelta(days=k)
+            same = recent[(recent.regiao == region)
+                          & (recent.d.map(lambda x: x.weekday()) == day.weekday())]
+            want[(region, day)] = len(same) / 4
+    got = {(r["regiao"], r["data_only"]): r["forecast"]
+           for r in analytics.activation_volume_forecast(spark, sf01).collect()}
+    assert got == want
