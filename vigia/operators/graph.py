@@ -36,17 +36,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every node points at one smaller root, and no root points anywhere:
+    the fixed point of the rewrites, with each star one component."""
+    if edges.groupBy("u").count().where(c("count") > 1).limit(1).count():
+        return False
+    roots = edges.select("v").distinct()
+    return roots.join(edges.select(c("u").alias("v")), "v", "left_semi").limit(1).count() == 0
+
+
 def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Map every node of ``edges`` (columns ``u``, ``v``, comparable) to the
     smallest node of its component: columns ``node``, ``root``."""
-    current = cut_lineage(edges.where(c("u") != c("v")).distinct())
+    oriented = edges.where(c("u") != c("v")).select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    current = cut_lineage(oriented)
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = cut_lineage(_small_star(_large_star(current)))
     else:
         raise RuntimeError("connected components did not converge")
     pairs = current.select(c("u").alias("node"), c("v").alias("root"))
