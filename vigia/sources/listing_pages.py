@@ -13,6 +13,11 @@ from vigia.sources import html_table
 
 PAGE_COLUMNS = ("page_id", "url", "fetched_at")
 
+# Pages reach the parser in Arrow batches; a byte bound keeps a batch of large
+# pages (long inline scripts) from filling a worker's memory.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = str(64 * 1024 * 1024)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored Parquet table ``<data_dir>/<name>.parquet``."""
@@ -29,10 +34,14 @@ def parse_pages(pages: DataFrame, min_cells: int = 6,
     the number of rows after the first) and one record per data row with at
     least ``min_cells`` td cells.  Rows of one page stay in its task, so no
     shuffle is needed; a scan with fewer tasks than cores is spread by page id
-    first.
+    first.  Unless the session sets its own, Arrow batches handed to the
+    parser are capped at 64 MiB.
     """
     carried = [c for c in keep if c in pages.columns]
     source = pages.select(*carried, "html")
+    conf = pages.sparkSession.conf
+    if conf.get(ARROW_BATCH_BYTES, None) is None:
+        conf.set(ARROW_BATCH_BYTES, DEFAULT_BATCH_BYTES)
     sc = pages.sparkSession.sparkContext
     if not source.isStreaming and source.rdd.getNumPartitions() < sc.defaultParallelism:
         source = source.repartition(sc.defaultParallelism, "page_id")
