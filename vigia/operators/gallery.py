@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.functions import cards
+from vigia.functions import cards, geo
+from vigia.operators import selected
 from vigia.schemas import CARD_COLUMNS, GALLERY_COLUMNS
 
 GALLERY_TITLE = "Registros de acionamento com foto"
 
+
 def latest_first() -> list:
     """Newest first: time descending with NULL last, then record id descending."""
     return [F.col("data_hora").desc_nulls_last(), F.col("id_registro").desc()]
@@ -51,7 +53,6 @@ def latest_photos_per_group(enriched: DataFrame, group: str = "regiao",
 def latest_photos_from_raw(raw: DataFrame, now, limit: int = 12) -> DataFrame:
     """:func:`latest_photos` of the enrichment of ``raw``, enriching only the
     selected rows: a top-k pass picks them, then their ids are counted."""
-    from vigia.operators import selected
     picked = photo_filter(raw).orderBy(*selected.newest_first_raw()).limit(limit).collect()
     return latest_photos(selected.enrich_rows(raw, picked, now), limit)
 
@@ -60,8 +61,6 @@ def latest_photos_per_region_from_raw(raw: DataFrame, now, limit: int = 3,
                                       rank_col: str = "region_rank") -> DataFrame:
     """:func:`latest_photos_per_group` by the built-in region rule, enriching
     only the at most ``limit`` rows picked per region label."""
-    from vigia.functions import geo
-    from vigia.operators import selected
     region = geo.region_label(F.col("latitude"), F.col("longitude"))
     w = Window.partitionBy("_region").orderBy(*selected.newest_first_raw())
     ranked = (photo_filter(raw).withColumn("_region", region)

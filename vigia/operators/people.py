@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+import unicodedata
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,8 +153,6 @@ def home_region(labelled: DataFrame) -> DataFrame:
 
 def normalized_name(name):
     """NFC, Unicode lower case, whitespace runs to one space, ends trimmed."""
-    import unicodedata
-    import re
     if name is None:
         return None
     text = unicodedata.normalize("NFC", name).lower()

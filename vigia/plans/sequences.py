@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.operators import sequences
+from vigia.operators import sequences, spatial
 from vigia.session import use_utc
 from vigia.sources.listing_pages import read_table
 
@@ -39,5 +39,4 @@ def activation_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spatial_grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vigia.operators import spatial
     return spatial.grid_hotspots(_acts(spark, data_dir), 100, 50)
