@@ -44,7 +44,9 @@ def parse_pages(pages: DataFrame, min_cells: int = 6,
         conf.set(ARROW_BATCH_BYTES, DEFAULT_BATCH_BYTES)
     sc = pages.sparkSession.sparkContext
     if not source.isStreaming and source.rdd.getNumPartitions() < sc.defaultParallelism:
-        source = source.repartition(sc.defaultParallelism, "page_id")
+        # A few large files: spread pages over several tasks per core, so a
+        # task with heavy pages does not hold up the stage.
+        source = source.repartition(3 * sc.defaultParallelism, "page_id")
     parsed_fields = [f for f in PARSED_PAGE_SCHEMA.fields if f.name != "page_id"]
     schema = T.StructType([source.schema[c] for c in carried] + parsed_fields)
     body = partial(html_table.parse_batches, min_cells=min_cells, passthrough=carried)
