@@ -185,3 +185,16 @@ def test_forecast_values_match_brute_force(spark, sf01):
     got = {(r["regiao"], r["data_only"]): r["forecast"]
            for r in analytics.activation_volume_forecast(spark, sf01).collect()}
     assert got == want
+
+
+def test_gap_histogram_matches_brute_force(spark, odd):
+    from vigia.plans import sequences
+    gaps = _gaps(_acts(odd))
+    bounds = [1, 10, 60, 600, 3600, 86400]
+    want = Counter()
+    for mac, g in gaps.items():
+        for gap in g:
+            want[(mac, next((b for b in bounds if gap < b), None))] += 1
+    got = {(r["mac_hardware"], r["bin_upper_s"]): r["gaps"]
+           for r in sequences.device_gap_histogram(spark, odd).collect()}
+    assert got == dict(want)

@@ -40,3 +40,7 @@ def activation_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.grid_hotspots(_acts(spark, data_dir), 100, 50)
+
+
+def device_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.gap_histogram(_acts(spark, data_dir))
