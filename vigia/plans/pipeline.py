@@ -177,38 +177,46 @@ def enrich_with_region_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_labels_by_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activation with the box id and label of the highest-priority region box containing it."""
     acts = _activations(spark, data_dir)
     return regions.label_by_boxes(acts.select(*RAW_COLUMNS), read_table(spark, data_dir, "region_boxes"))
 
 
 def activation_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activation with id_registro: 1..N by time, NULL first, ties broken by the other columns."""
     acts = _activations(spark, data_dir).select(*RAW_COLUMNS)
     return enrich_ops.with_record_ids(acts)
 
 
 def phone_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct phone (NULL as one value) with its dense-rank user id and row count."""
     ranked = ids.key_ids(_activations(spark, data_dir), "cliente_fone", "id_usuario")
     return ranked.select("cliente_fone", "id_usuario", "n_rows")
 
 
 def latest_photo_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen gallery columns of the twelve newest enriched activations with a photo."""
     return gallery.latest_photos_from_raw(_activations(spark, data_dir), instant(PIPELINE_NOW), 12)
 
 
 def photo_gallery_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display cards (badges, labels, escaped HTML) of the twelve newest photo activations."""
     latest = gallery.latest_photos_from_raw(_activations(spark, data_dir), instant(PIPELINE_NOW), 12)
     return gallery.with_card_fields(latest)
 
 
 def all_photo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display cards of every enriched activation with a photo, for bulk export."""
     return gallery.all_photo_cards(_enriched(spark, data_dir))
 
 
 def gallery_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve newest photo cards, newest first, in one titled HTML document."""
     return gallery.gallery_document(photo_gallery_cards(spark, data_dir))
 
 
 def latest_photos_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three newest photo activations of every built-in region label, ranked."""
     return gallery.latest_photos_per_region_from_raw(_activations(spark, data_dir),
                                                      instant(PIPELINE_NOW), 3)
 
