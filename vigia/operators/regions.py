@@ -37,8 +37,11 @@ def _box_cells(boxes: DataFrame, level: str, size: float) -> DataFrame:
         _cell(c("lat_min"), size).alias("_i0"), _cell(c("lat_max"), size).alias("_i1"),
         _cell(c("lon_min"), size).alias("_j0"), _cell(c("lon_max"), size).alias("_j1"),
     )
-    n_cells = (c("_i1") - c("_i0") + 1) * (c("_j1") - c("_j0") + 1)
-    wide = n_cells > MAX_FINE_CELLS
+    # Whether a box is too wide for the fine grid is decided on fine cells,
+    # whichever level is being built, so every box lands on exactly one level.
+    fine_cells = ((_cell(c("lat_max"), FINE_DEG) - _cell(c("lat_min"), FINE_DEG) + 1)
+                  * (_cell(c("lon_max"), FINE_DEG) - _cell(c("lon_min"), FINE_DEG) + 1))
+    wide = fine_cells > MAX_FINE_CELLS
     chosen = spans.where(wide if level == "coarse" else ~wide)
     cells = (chosen
              .withColumn("_i", F.explode(F.sequence("_i0", "_i1")))
