@@ -53,7 +53,8 @@ def latest_photos_per_group(enriched: DataFrame, group: str = "regiao",
 def latest_photos_from_raw(raw: DataFrame, now, limit: int = 12) -> DataFrame:
     """:func:`latest_photos` of the enrichment of ``raw``, enriching only the
     selected rows: a top-k pass picks them, then their ids are counted."""
-    picked = photo_filter(raw).orderBy(*selected.newest_first_raw()).limit(limit).collect()
+    top = photo_filter(raw).orderBy(*selected.newest_first_raw()).limit(limit)
+    picked = selected.encode_times(top).collect()
     return latest_photos(selected.enrich_rows(raw, picked, now), limit)
 
 
@@ -65,7 +66,7 @@ def latest_photos_per_region_from_raw(raw: DataFrame, now, limit: int = 3,
     w = Window.partitionBy("_region").orderBy(*selected.newest_first_raw())
     ranked = (photo_filter(raw).withColumn("_region", region)
               .withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= limit))
-    picked = ranked.drop("_region", "_rk").collect()
+    picked = selected.encode_times(ranked.drop("_region", "_rk")).collect()
     return latest_photos_per_group(selected.enrich_rows(raw, picked, now), "regiao", limit, rank_col)
 
 

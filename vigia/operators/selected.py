@@ -22,8 +22,25 @@ from vigia.schemas import RAW_COLUMNS
 c = F.col
 
 
+def _is_time(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.TimestampType)
+
+
+def encode_times(df: DataFrame) -> DataFrame:
+    """Timestamps as epoch microseconds, so collected rows carry exact values
+    rather than wall-clock datetimes of the driver's local zone."""
+    return df.select(*[F.unix_micros(f.name).alias(f.name) if _is_time(f) else c(f.name)
+                       for f in df.schema.fields])
+
+
+def _value(v, field: T.StructField) -> Column:
+    if _is_time(field):
+        return F.timestamp_micros(F.lit(v).cast("long"))
+    return F.lit(v).cast(field.dataType)
+
+
 def _literal(row: Row, fields: list[T.StructField]) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+    return F.struct(*[_value(row[f.name], f).alias(f.name) for f in fields])
 
 
 def _key(row: Row) -> tuple:
@@ -32,8 +49,9 @@ def _key(row: Row) -> tuple:
 
 def enrich_rows(raw: DataFrame, picked: list[Row], now: Column,
                 region: Column | None = None) -> DataFrame:
-    """Enriched versions of ``picked`` (rows of ``raw``), with the ids the
-    full enrichment of ``raw`` would give them.
+    """Enriched versions of ``picked`` (rows of ``raw`` collected through
+    :func:`encode_times`), with the ids the full enrichment of ``raw`` would
+    give them.
 
     Record ids order rows by all raw columns ascending with NULL first; rows
     identical in every column take consecutive ids, and selected copies take
@@ -42,10 +60,17 @@ def enrich_rows(raw: DataFrame, picked: list[Row], now: Column,
     spark = raw.sparkSession
     table = raw.select(*RAW_COLUMNS)
     fields = table.schema.fields
-    out_schema = T.StructType(fields + [T.StructField("id_registro", T.IntegerType()),
-                                        T.StructField("id_usuario", T.IntegerType())])
+    encoded = [T.StructField(f.name, T.LongType()) if _is_time(f) else f for f in fields]
+    out_schema = T.StructType(encoded + [T.StructField("id_registro", T.IntegerType()),
+                                         T.StructField("id_usuario", T.IntegerType())])
+
+    def decoded(df: DataFrame) -> DataFrame:
+        return enriched_projection(df.select(
+            *[F.timestamp_micros(f.name).alias(f.name) if _is_time(f) else c(f.name) for f in fields],
+            "id_registro", "id_usuario"), now, region)
+
     if not picked:
-        return enriched_projection(spark.createDataFrame([], out_schema), now, region)
+        return decoded(spark.createDataFrame([], out_schema))
 
     copies = Counter(_key(r) for r in picked)
     keys = list(copies)
@@ -72,7 +97,7 @@ def enrich_rows(raw: DataFrame, picked: list[Row], now: Column,
         uid = 1 if phone is None else user_id[phone]
         for j in range(copies[k]):
             rows.append(tuple(k) + (top - j, uid))
-    return enriched_projection(spark.createDataFrame(rows, out_schema), now, region)
+    return decoded(spark.createDataFrame(rows, out_schema))
 
 
 def newest_first_raw() -> list[Column]:
