@@ -41,6 +41,16 @@ def _cell_id(i, j, k):
     return ((i + _OFFSET) * (1 << 21) + (j + _OFFSET)) * (1 << 21) + (k + _OFFSET)
 
 
+def _block(cell):
+    """Id of the 16 x 16 x 16 block of cubes holding ``cell``."""
+    mask = (1 << 21) - 1
+    i = F.shiftright(cell, 42)
+    j = F.shiftright(cell, 21).bitwiseAND(mask)
+    k = cell.bitwiseAND(mask)
+    return (F.shiftleft(F.shiftright(i, 4), 42) + F.shiftleft(F.shiftright(j, 4), 21)
+            + F.shiftright(k, 4))
+
+
 def _neighbour(reach: int = 2):
     """One array per neighbouring cube offset, up to ``reach`` cubes per axis;
     exploded, each row fans out to a constant number of neighbours."""
@@ -110,7 +120,9 @@ def position_clusters(acts: DataFrame, radius_km: float = 0.1, min_weight: int =
                .select(c("a_cell").alias("u"), c("b_cell").alias("v")).distinct())
     edges = sure.unionByName(checked)
 
-    roots = components(edges)
+    # Linked cubes are at most two apart, so most links stay inside one block
+    # of 16 x 16 x 16 cubes; grouping by block lets tasks contract them.
+    roots = components(edges, locality=_block(c("u")))
     core_cells = cores.select("cell").distinct()
     cell_root = (core_cells.join(roots, core_cells["cell"] == roots["node"], "left")
                  .select("cell", F.coalesce("root", "cell").alias("cluster")))

@@ -3,7 +3,8 @@
 Phones and devices seen in the same activation are linked; a component is an
 identity group.  Components are found with the alternating large-star /
 small-star edge rewrites of Kiveris et al. (2014), each round a pair of
-grouped joins, until the edge set stops changing.  Every round's edges are
+grouped joins, until the edge set forms stars.  A union-find inside each task
+first collapses what that task can see, so fewer rounds remain.  Every round's edges are
 stored in the shared checkpoint folder, so lineage stays short and a lost
 executor recomputes one round at most.  At the fixed point every node is
 linked to the smallest node of its component.
@@ -11,7 +12,8 @@ linked to the smallest node of its component.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.session import cut_lineage
@@ -45,10 +47,56 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return roots.join(edges.select(c("u").alias("v")), "v", "left_semi").limit(1).count() == 0
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _contract_batches(batches):
+    """``mapInArrow`` body: union-find over one task's edges, emitting each
+    node's edge to the smallest node of its local component."""
+    parent = {}
+    fields = None
+
+    def find(x):
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for batch in batches:
+        fields = fields or batch.schema
+        for u, v in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist()):
+            parent.setdefault(u, u)
+            parent.setdefault(v, v)
+            ru, rv = find(u), find(v)
+            if ru != rv:
+                parent[max(ru, rv)] = min(ru, rv)
+    nodes = [n for n in parent if find(n) != n]
+    if fields is not None and nodes:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nodes, fields.field("u").type), pa.array([find(n) for n in nodes], fields.field("v").type)],
+            schema=pa.schema([fields.field("u"), fields.field("v")]))
+
+
+def contract_locally(edges: DataFrame, locality: Column | None = None) -> DataFrame:
+    """Collapse the components each task can see into stars, keeping the
+    connectivity.  ``locality`` groups edges likely to connect (for example a
+    coarse spatial block) into the same task; by default edges are grouped by
+    their larger node."""
+    key = locality if locality is not None else F.greatest("u", "v")
+    grouped = edges.repartition(key).select("u", "v")
+    return grouped.mapInArrow(_contract_batches, grouped.schema)
+
+
+def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+               locality: Column | None = None) -> DataFrame:
     """Map every node of ``edges`` (columns ``u``, ``v``, comparable) to the
-    smallest node of its component: columns ``node``, ``root``."""
-    oriented = edges.where(c("u") != c("v")).select(
+    smallest node of its component: columns ``node``, ``root``.
+
+    A local union-find per task first shrinks the graph to stars; the global
+    rounds then only join what crosses tasks.  ``locality`` is passed to
+    :func:`contract_locally`.
+    """
+    contracted = contract_locally(edges.where(c("u") != c("v")), locality)
+    oriented = contracted.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     current = cut_lineage(oriented)
     for _ in range(max_rounds):
