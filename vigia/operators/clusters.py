@@ -121,7 +121,8 @@ def position_clusters(acts: DataFrame, radius_km: float = 0.1, min_weight: int =
     edges = sure.unionByName(checked)
 
     # Linked cubes are at most two apart, so most links stay inside one block
-    # of 16 x 16 x 16 cubes; grouping by block lets tasks contract them.
+    # of 16 x 16 x 16 cubes; grouping by block lets tasks contract them, and a
+    # block holds at most 16^3 cubes with a fixed number of neighbours each.
     roots = components(edges, locality=_block(c("u")))
     core_cells = cores.select("cell").distinct()
     cell_root = (core_cells.join(roots, core_cells["cell"] == roots["node"], "left")

@@ -78,11 +78,13 @@ def _contract_batches(batches):
 
 def contract_locally(edges: DataFrame, locality: Column | None = None) -> DataFrame:
     """Collapse the components each task can see into stars, keeping the
-    connectivity.  ``locality`` groups edges likely to connect (for example a
-    coarse spatial block) into the same task; by default edges are grouped by
-    their larger node."""
-    key = locality if locality is not None else F.greatest("u", "v")
-    grouped = edges.repartition(key).select("u", "v")
+    connectivity.  ``locality`` groups edges likely to connect into the same
+    task; use it only for a key with a bounded number of edges (such as a
+    block of grid cells).  Without it the edges keep their partitioning, so no
+    task receives more than it already had."""
+    grouped = edges.select("u", "v")
+    if locality is not None:
+        grouped = edges.repartition(locality).select("u", "v")
     return grouped.mapInArrow(_contract_batches, grouped.schema)
 
 
