@@ -242,3 +242,10 @@ def test_parse_summaries_report_every_page(spark):
     summary = {r["page_id"]: (r["has_table"], r["data_rows"])
                for r in parsed.where(F.col("row_idx").isNull()).collect()}
     assert summary == {1: (True, 1), 2: (False, 0), 3: (False, 0)}
+
+
+def test_python_whitespace_separators_count_as_space(spark):
+    # U+001C..U+001F are whitespace to str.strip() and to the time format.
+    r = one(spark, page(row(when="05/03/2024\x1f07:08:09", who="Ana\x1c(00)90000-0001")))
+    assert r["data_hora"] == dt.datetime(2024, 3, 5, 7, 8, 9)
+    assert (r["cliente_nome"], r["cliente_fone"]) == ("Ana", "(00)90000-0001")
