@@ -249,3 +249,15 @@ def test_python_whitespace_separators_count_as_space(spark):
     r = one(spark, page(row(when="05/03/2024\x1f07:08:09", who="Ana\x1c(00)90000-0001")))
     assert r["data_hora"] == dt.datetime(2024, 3, 5, 7, 8, 9)
     assert (r["cliente_nome"], r["cliente_fone"]) == ("Ana", "(00)90000-0001")
+
+
+def test_large_script_and_deep_nesting(spark):
+    # A made-up page with a 4 MB inline script holding markup, and a cell
+    # nested 5000 tags deep.
+    script = "<script>" + ("var s = '<table><tr><td>x</td></tr></table>';" * 90000) + "</script>"
+    deep = "<span>" * 5000 + "Ana" + "</span>" * 5000 + "<br>(00)90000-0001"
+    html = f"<html><head>{script}</head><body>{page(row(who=deep))}</body></html>"
+    has_table, data_rows_, kept = html_table.table_rows(html, 6)
+    assert (has_table, data_rows_, len(kept)) == (True, 1, 1)
+    r = one(spark, html)
+    assert (r["cliente_nome"], r["cliente_fone"]) == ("Ana", "(00)90000-0001")
