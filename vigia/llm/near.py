@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vigia.llm.text import content_hash, table, utf8
 from vigia.operators.graph import components
-from vigia.session import cut_lineage
+from vigia.session import stored
 
 SHINGLE, SIMILAR = 5, 80
 # 32 bands of 5 samples miss a pair of similarity 0.8 once in 300,000.
@@ -116,9 +116,13 @@ def _toggled(a: Column, b: Column) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_WORDS)))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Those ``pairs`` (``u``, ``v``) whose full sets are similar enough."""
-    sides = [sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
+def _links(pairs: DataFrame, sketched: DataFrame, similar: int) -> DataFrame:
+    """Those ``pairs`` (``u``, ``v``) whose full sets are similar enough.  Only
+    the sets of documents in some pair are moved."""
+    pairs = stored(pairs, "near-pairs")
+    needed = stored(pairs.select(F.explode(F.array("u", "v")).alias("row")).distinct(), "near-rows")
+    sets = sketched.select("row", "n", "shingles").join(needed, "row", "left_semi")
+    sides = [sets.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
              for name in ("u", "v")]
     return (pairs.join(sides[0], "u").join(sides[1], "v")
             .withColumn("common", common_shingles("set_u", "set_v"))
@@ -135,17 +139,17 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     ``kept`` (it has that id).  Documents without words are linked with
     nothing.  A document without an id is kept only if its whole group has none.
     """
-    sketched = cut_lineage(docs.select("doc_id", content_hash(docs["text"]).alias("content"),
+    sketched = stored(docs.select("doc_id", content_hash(docs["text"]).alias("content"),
                                        F.monotonically_increasing_id().alias("row"), _sketches(size)("text").alias("s"))
-                           .select("doc_id", "content", "row", "s.*"))
+                      .select("doc_id", "content", "row", "s.*"), "near-sketches")
     filled = sketched.where("n > 0")
     # Equal sets form one node, so copies take part once.
     nodes = filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
-    sets = filled.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    banded = sets.select("node", F.explode("bands").alias("bucket"))
+    banded = (filled.select(F.col("row").alias("node"), "bands").join(nodes.select("node"), "node", "left_semi")
+              .select("node", F.explode("bands").alias("bucket")))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = cut_lineage(banded.join(shared, "bucket"))
-    sketches = sets.select("node", "sketch")
+    members = stored(banded.join(shared, "bucket"), "near-buckets")
+    sketches = filled.select(F.col("row").alias("node"), "sketch")
 
     def close(pairs):
         a = sketches.select(F.col("node").alias("u"), F.col("sketch").alias("a"))
@@ -153,7 +157,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
         return pairs.join(a, "u").join(b, "v").where(_toggled(F.col("a"), F.col("b")) <= MOST_TOGGLED).select("u", "v")
 
     to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
-    linked = cut_lineage(_links(close(to_first), sets, similar))
+    linked = stored(_links(close(to_first), sketched, similar), "near-links")
     apart = (members.where("node > first AND members > 2")
              .join(linked.select(F.col("u").alias("first"), F.col("v").alias("node")), ["first", "node"], "left_anti"))
     others = members.where("node > first AND members > 2").join(sketches, "node")
@@ -161,7 +165,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     among = (lone.join(others, "bucket")
              .where((F.col("lone") != F.col("node")) & (_toggled(F.col("own"), F.col("sketch")) <= MOST_TOGGLED))
              .select(F.least("lone", "node").alias("u"), F.greatest("lone", "node").alias("v")).distinct())
-    edges = linked.unionByName(_links(among, sets, similar))
+    edges = linked.unionByName(_links(among, sketched, similar))
     roots = components(edges)
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
