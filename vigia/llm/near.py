@@ -39,7 +39,7 @@ _draw = np.random.default_rng(11)
 _FACTORS = (_draw.integers(0, 1 << 32, (SAMPLES, 1), np.uint64) | 1).astype(np.uint32)
 _TERMS = _draw.integers(0, 1 << 32, (SAMPLES, 1), np.uint64).astype(np.uint32)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 200_000
 _PART = 2048
 
 
@@ -77,10 +77,10 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                      ("sketch", pa.list_(pa.int64())), ("shingles", pa.binary())])
+                      ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
     number = np.arange(SAMPLES, dtype=np.uint64)
 
-    @F.arrow_udf("struct<n:bigint,digest:binary,bands:array<bigint>,sketch:array<bigint>,shingles:binary>")
+    @F.arrow_udf("struct<n:bigint,digest:binary,bands:array<bigint>,sketch:array<bigint>,shingles:array<bigint>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _Hashes()
         for batch in batches:
@@ -98,19 +98,13 @@ def _sketches(size: int):
                     bands = _mixed(bands * _ODD + column)
                 parity = np.bincount((marked % np.uint64(64 * SKETCH_WORDS)).astype(int), minlength=64 * SKETCH_WORDS) & 1
                 rows.append({"n": len(shingles), "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
-                             "bands": bands.view(np.int64), "shingles": shingles.tobytes(),
+                             "bands": bands.view(np.int64), "shingles": shingles.view(np.int64),
                              "sketch": np.packbits(parity.astype(np.uint8)).view(np.int64)})
             yield pa.array(rows, kind)
 
     return sketch
 
 
-@F.arrow_udf("bigint")
-def common_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64),
-                                        assume_unique=True)) for a, b in zip(left, right)], pa.int64())
-
-
 def _toggled(a: Column, b: Column) -> Column:
     """Set bits of the XOR of two sketches."""
     return reduce(lambda x, y: x + y, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_WORDS)))
@@ -125,7 +119,7 @@ def _links(pairs: DataFrame, sketched: DataFrame, similar: int) -> DataFrame:
     sides = [sets.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
              for name in ("u", "v")]
     return (pairs.join(sides[0], "u").join(sides[1], "v")
-            .withColumn("common", common_shingles("set_u", "set_v"))
+            .withColumn("common", F.size(F.array_intersect("set_u", "set_v")))
             .where(100 * F.col("common") >= similar * (F.col("n_u") + F.col("n_v") - F.col("common")))
             .select("u", "v"))
 
