@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import content_hash, table, utf8
+from vigia.llm.text import arrow_rows, content_hash, table, utf8
 from vigia.operators.graph import components
 from vigia.session import stored
 
@@ -133,9 +133,11 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     ``kept`` (it has that id).  Documents without words are linked with
     nothing.  A document without an id is kept only if its whole group has none.
     """
-    sketched = stored(docs.select("doc_id", content_hash(docs["text"]).alias("content"),
-                                       F.monotonically_increasing_id().alias("row"), _sketches(size)("text").alias("s"))
-                      .select("doc_id", "content", "row", "s.*"), "near-sketches")
+    # A batch and its shingle sets take several times the texts' memory.
+    with arrow_rows(docs.sparkSession, 1000):
+        sketched = stored(docs.select("doc_id", content_hash(docs["text"]).alias("content"),
+                                      F.monotonically_increasing_id().alias("row"), _sketches(size)("text").alias("s"))
+                          .select("doc_id", "content", "row", "s.*"), "near-sketches")
     filled = sketched.where("n > 0")
     # Equal sets form one node, so copies take part once.
     nodes = filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))

@@ -6,6 +6,9 @@ only: on UTF-8 bytes these are ``bytes.split()`` and ``bytes.lower()``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,19 @@ def content_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within this block, hand Python workers at most ``most`` rows at a time.
+    It must enclose the action that runs them."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def pack(docs: DataFrame, *needed: str) -> DataFrame:
     """Only the ``needed`` columns, with all others in one struct, so that no
     column an operator adds can clash with them; :func:`unpack` restores them."""
