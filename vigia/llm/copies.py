@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vigia.llm.text import pack, table, unpack, utf8
 from vigia.session import cut_lineage
@@ -29,13 +30,13 @@ BLOCK = 1 << 20
 _BLOCKS = "block string, owner int, n int, shift int, quotients binary, remainders binary, repeated binary"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 (lower-case hex) of each text with A-Z in lower case; null is empty."""
     return pa.array([hashlib.sha256(utf8(value).lower()).hexdigest() for value in texts])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def folded(texts: pa.Array) -> pa.Array:
     return pa.array([utf8(value).lower().decode() for value in texts])
 

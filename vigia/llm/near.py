@@ -156,10 +156,18 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     linked = stored(_links(close(to_first), sketched, similar), "near-links")
     apart = (members.where("node > first AND members > 2")
              .join(linked.select(F.col("u").alias("first"), F.col("v").alias("node")), ["first", "node"], "left_anti"))
-    others = members.where("node > first AND members > 2").join(sketches, "node")
-    lone = apart.join(sketches, "node").select("bucket", F.col("node").alias("lone"), F.col("sketch").alias("own"))
+    # Documents connected through any bucket need no further comparison.
+    connected = stored(components(linked), "near-connected")
+
+    def placed(rows):
+        return (rows.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                .join(sketches, "node"))
+
+    others = placed(members.where("node > first AND members > 2"))
+    lone = placed(apart).select("bucket", F.col("node").alias("lone"), F.col("sketch").alias("own"),
+                                F.col("root").alias("own_root"))
     among = (lone.join(others, "bucket")
-             .where((F.col("lone") != F.col("node")) & (_toggled(F.col("own"), F.col("sketch")) <= MOST_TOGGLED))
+             .where((F.col("own_root") != F.col("root")) & (_toggled(F.col("own"), F.col("sketch")) <= MOST_TOGGLED))
              .select(F.least("lone", "node").alias("u"), F.greatest("lone", "node").alias("v")).distinct())
     edges = linked.unionByName(_links(among, sketched, similar))
     roots = components(edges)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from vigia.llm.text import content_hash, table
 
@@ -23,7 +24,6 @@ _UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
 SHORTEST_UNIT = 4
 SHORTEST_PASSAGE = 20
 
-_UNITS = "array<struct<digest:bigint,start:int,end:int,words:int>>"
 _TYPE = pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]))
 
 
@@ -39,7 +39,7 @@ def text_units(text: str) -> list[tuple[int, int, int, int]]:
     return found
 
 
-@F.arrow_udf(_UNITS)
+@F.arrow_udf(from_arrow_type(_TYPE))
 def units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         yield pa.array([[dict(zip(("digest", "start", "end", "words"), unit)) for unit in text_units(text or "")]

@@ -55,7 +55,8 @@ def pack(docs: DataFrame, *needed: str) -> DataFrame:
 def unpack(packed: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """The columns of ``docs`` from packed rows, followed by ``added`` ones,
     which replace columns of the same name."""
-    return packed.select(*((F.col(c) if c in packed.columns else F.col("_others")[c]).alias(c)
+    inner = getattr(packed.schema["_others"].dataType, "names", [])
+    return packed.select(*((F.col("_others")[c] if c in inner else F.col(c)).alias(c)
                            for c in docs.columns if c not in added), *added)
 
 
