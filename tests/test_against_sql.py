@@ -21,4 +21,5 @@ def test_query_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     assert name in QUERIES, f"no query for {name}"
     expected = duckdb_result(oracle.all_sql()[name], data_dir)
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    # The card's markup has tests of its own.
+    assert_same(QUERIES[name](spark, data_dir).drop("card_html"), expected)

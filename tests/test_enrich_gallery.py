@@ -146,6 +146,8 @@ def test_card_labels_and_escaping(spark):
     assert (a["gps_badge"], a["map_label"]) == ("badge-verde", "Abrir no Maps")
     assert (by_url["b.jpg"]["gps_badge"], by_url["b.jpg"]["map_label"]) == ("badge-vermelho", "Sem sinal GPS")
     assert "null" not in by_url["d.jpg"]["card_html"]
+    assert "src='a.jpg'" in a["card_html"] and "href='https://www.google.com/maps?q=" in a["card_html"]
+    assert "class='badge-verde'>Sim" in a["card_html"] and "<dd>5</dd>" in a["card_html"]
 
 
 def test_gallery_document_orders_newest_first_and_handles_no_cards(spark):

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from vigia import sinks
 
 
@@ -26,3 +29,21 @@ def test_append_counts_rows_and_creates_the_table(spark):
     assert sinks.append_table(df, name) == 3
     assert sinks.append_table(df.limit(1), name) == 1
     assert spark.table(name).count() == 4
+
+
+def test_a_failed_write_keeps_the_old_rows(spark):
+    name = f"default.kept_{uuid.uuid4().hex[:8]}"
+    sinks.overwrite_table(spark.range(5), name)
+    with pytest.raises(Exception, match="stop"):
+        sinks.overwrite_table(spark.range(9).select(F.raise_error(F.lit("stop")).cast("int").alias("id")), name)
+    assert spark.table(name).count() == 5
+    assert sinks.overwrite_table(spark.range(7), name) == 7
+    assert spark.table(name).count() == 7
+
+
+def test_an_interrupted_replacement_is_undone(spark):
+    name = f"default.undone_{uuid.uuid4().hex[:8]}"
+    sinks.overwrite_table(spark.range(5), name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__previous")
+    sinks.restore_interrupted(spark, name)
+    assert spark.table(name).count() == 5

@@ -50,42 +50,32 @@ def map_label(link_maps: Column) -> Column:
     return F.when(link_maps != "", F.lit(OPEN_MAP)).otherwise(F.lit(NO_SIGNAL))
 
 
-def map_action(link_maps: Column) -> Column:
-    """A new-tab link to the map, or a plain 'no signal' note."""
-    link = F.concat(F.lit('<a href="'), html_escape(link_maps),
-                    F.lit(f'" target="_blank">{OPEN_MAP}</a>'))
-    return F.when(link_maps != "", link).otherwise(F.lit(f'<span class="linha">{NO_SIGNAL}</span>'))
-
-
-_CARD_TEMPLATE = (
-    '<div class="card">'
-    '<img src="%s" alt=""/>'
-    '<div class="titulo">%s</div>'
-    '<div class="linha">ID usuária: <b>%s</b> | Registro: <b>#%s</b></div>'
-    '<div class="linha">%s</div>'
-    '<div class="linha">%s</div>'
-    '<div class="linha">%s — %s</div>'
-    '<div class="linha">Final de semana: <span class="badge %s">%s</span></div>'
-    '<div class="linha">%s</div>'
-    '<div class="linha">GPS: <span class="badge %s">%s</span></div>'
-    '<div class="linha"><span class="badge %s">%s</span></div>'
-    '<div class="linha">%s minutos atrás</div>'
-    '<div class="linha">%s</div>'
-    '</div>'
-)
+def _fact(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"<dt>{name}</dt><dd>"), value, F.lit("</dd>"))
+
+
+def _mark(colour: Column, value: Column) -> Column:
+    return F.concat(F.lit("<mark class='"), colour, F.lit("'>"), html_escape(value), F.lit("</mark>"))
 
 
 def card_html(show_zero_age: bool = False) -> Column:
-    """One card fragment from the gallery columns of the current row."""
-    c = F.col
-    e = html_escape
-    when = F.date_format(c("data_hora"), "yyyy-MM-dd HH:mm:ss")
-    return F.format_string(
-        _CARD_TEMPLATE,
-        e(c("imagem_url")), e(c("cliente_nome")), e(c("id_usuario")), e(c("id_registro")),
-        e(c("cliente_fone")), e(when), e(c("periodo_dia")), e(c("dia_semana")),
-        weekend_badge(c("fim_de_semana")), e(c("fim_de_semana")), e(c("regiao")),
-        gps_badge(c("gps_valido")), e(c("gps_valido")),
-        camera_badge(c("status_cam_descricao")), e(c("status_cam_descricao")),
-        e(age_label(c("minutos_atras"), show_zero_age)), map_action(c("link_maps")),
+    """One card fragment from the gallery columns of the current row: the photo
+    captioned with the name, then a list of named facts."""
+    c, text = F.col, lambda name: html_escape(F.col(name))
+    place = F.when(c("link_maps") != "", F.concat(
+        F.lit("<a rel='noopener' href='"), text("link_maps"), F.lit(f"'>{OPEN_MAP}</a>"))).otherwise(F.lit(NO_SIGNAL))
+    facts = (
+        _fact("Telefone", text("cliente_fone")),
+        _fact("Quando", F.concat_ws(", ", text("dia_semana"), text("periodo_dia"),
+                                    html_escape(F.date_format("data_hora", "dd/MM/yyyy HH:mm:ss")))),
+        _fact("Idade (min)", html_escape(age_label(c("minutos_atras"), show_zero_age))),
+        _fact("Onde", F.concat(text("regiao"), F.lit(" "), place)),
+        _fact("Sinal", _mark(gps_badge(c("gps_valido")), c("gps_valido"))),
+        _fact("Imagem", _mark(camera_badge(c("status_cam_descricao")), c("status_cam_descricao"))),
+        _fact("Fim de semana", _mark(weekend_badge(c("fim_de_semana")), c("fim_de_semana"))),
     )
+    return F.concat(
+        F.lit("<article data-record='"), text("id_registro"), F.lit("' data-user='"), text("id_usuario"),
+        F.lit("'><figure><img loading='lazy' src='"), text("imagem_url"), F.lit("'><figcaption>"), text("cliente_nome"),
+        F.lit(" ("), text("id_usuario"), F.lit("/"), text("id_registro"), F.lit(")</figcaption></figure><dl>"),
+        *facts, F.lit("</dl></article>"))

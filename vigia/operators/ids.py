@@ -45,6 +45,9 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str,
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias("_order_mid"),
     ).withColumn(_POS, F.col("_order_mid") - F.shiftleft(F.col(_PART).cast("long"), 33))
+    # Sampled range bounds differ between evaluations; stored rows keep theirs,
+    # so the counts below describe the very partitions that were numbered.
+    placed = cut_lineage(placed)
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_order_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

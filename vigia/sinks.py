@@ -17,23 +17,50 @@ def create_database(spark, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
 
+def _rename(spark, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {quoted(old)} RENAME TO {quoted(new)}")
+
+
+def _swap_in(spark, staging: str, target: str) -> None:
+    """Put the complete table ``staging`` in the place of ``target``."""
+    previous = f"{target}__previous"
+    if table_exists(spark, quoted(target)):
+        _rename(spark, target, previous)
+    _rename(spark, staging, target)
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(previous)}")
+
+
+def restore_interrupted(spark, target: str) -> None:
+    """Undo a replacement that stopped between its two renames."""
+    previous = f"{target}__previous"
+    if table_exists(spark, quoted(previous)):
+        if table_exists(spark, quoted(target)):
+            spark.sql(f"DROP TABLE {quoted(previous)}")
+        else:
+            _rename(spark, previous, target)
+
+
 def overwrite_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT,
                     database: str | None = None) -> int:
     """Replace the rows and schema of ``table`` with ``df``; return the row count.
 
     With ``database`` given it is created first if absent and ``table`` is
     taken inside it.  The count comes from an observation of the write itself,
-    not from a second pass.
+    not from a second pass.  The rows are written under another name first, so
+    a failed write leaves the old table as it was.
     """
     spark = df.sparkSession
     target = table
     if database:
         create_database(spark, database)
         target = f"{database}.{table}"
+    restore_interrupted(spark, target)
+    staging = f"{target}__staging"
     observation = Observation("rows_written")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (observed.write.format(fmt).mode("overwrite")
-     .option("overwriteSchema", "true").saveAsTable(quoted(target)))
+     .option("overwriteSchema", "true").saveAsTable(quoted(staging)))
+    _swap_in(spark, staging, target)
     return int(observation.get["rows"])
 
 
