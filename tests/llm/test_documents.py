@@ -124,7 +124,7 @@ def test_leaked_questions_with_other_values(spark):
 
 def test_toxicity_tolerates_inserted_characters():
     clean = [prose(s, 40).encode() for s in range(60)]
-    rude = [f"{prose(s, 20)} you grumblewort. {prose(s + 1, 20)}".encode() for s in range(60, 100)]
+    rude = [f"{prose(s, 20)} grumblewort. {prose(s + 1, 20)}".encode() for s in range(60, 100)]
     model = toxicity.fit(clean + rude, np.array([0] * 60 + [1] * 40))
     known = toxicity._Words(model["landmarks"])
 
