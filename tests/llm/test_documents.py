@@ -58,6 +58,24 @@ def test_near_groups_match_all_pairs(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_sketches_hide_no_pair_of_just_the_least_similarity(spark):
+    def side(values):
+        values = np.unique(values)
+        bins, sketch = near._odd_sketch(values)
+        return len(values), bins, sketch.tolist()
+
+    draw, rows = np.random.default_rng(3), []
+    for size in (1, 5, 40, 160, 1000, 20_000):
+        for own in np.linspace(0, size // 5, 20).astype(int):
+            all_of_both = draw.integers(1, 1 << 64, size, dtype=np.uint64)
+            common = size - size // 5
+            rows.append((side(all_of_both[:common + own]), side(np.r_[all_of_both[:common], all_of_both[common + own:]])))
+        rows.append((side(all_of_both), side(all_of_both)))
+    kind = "struct<n:bigint,bins:bigint,sketch:array<bigint>>"
+    pairs = spark.createDataFrame(rows, f"a {kind}, b {kind}")
+    assert pairs.where(near._may_link(pairs["a"], pairs["b"], 80)).count() == len(rows)
+
+
 def test_secrets_and_their_places(docs):
     found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["secrets"]]
              for r in secrets.find_secrets(docs).collect()}

@@ -1,14 +1,16 @@
 """Near-duplicate groups by MinHash, odd sketches and full comparison.
 
 Documents are sets of word shingles.  Bands of MinHash samples bring similar
-sets into common buckets.  The samples are also folded into a parity bitmap (an
-odd sketch, Mitzenmacher et al. 2014): the set bits of two sketches' XOR count
-the samples that differ, which is precise just where similarity is high.  Pairs
-that pass are compared on their full sets; links join documents into groups.
+sets into common buckets.  The least shingle of each of many bins, a second set
+of MinHash samples, is folded into a parity bitmap (an odd sketch, Mitzenmacher
+et al. 2014): the set bits of two sketches' XOR count the samples that differ,
+which is precise just where similarity is high.  Pairs that pass are compared on
+their full sets; links join documents into groups.
 
 No bucket is expanded into all its pairs.  Every member is compared with the
-bucket's first; members linked to it are connected already, so only those not
-linked still meet the others, and only pairs with close sketches leave the join.
+bucket's centre, the one that shares most buckets with others.  Members then
+connected to it, directly or not, need no comparison with each other, so only
+the rest still meet the others, and only pairs with close sketches leave the join.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ SHINGLE, SIMILAR = 5, 80
 # 32 bands of 5 samples miss a pair of similarity 0.8 once in 300,000.
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 8
-# At similarity 0.8 a fifth of 160 samples differ, 32 of them, and toggle 60
-# bits of 512 on average; 110 is beyond any chance.
-MOST_TOGGLED = 110
+BINS = 2048
+SKETCH_WORDS = 32
+# Standard deviations by which a sketch may overstate a difference: it then
+# hides a pair of just the least similarity once in 300,000.
+SPREAD = 4.5
 
 _draw = np.random.default_rng(11)
 _FACTORS = (_draw.integers(0, 1 << 32, (SAMPLES, 1), np.uint64) | 1).astype(np.uint32)
@@ -75,12 +78,24 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of filled bins, and the parity bitmap of their least shingles."""
+    least = np.zeros(BINS, np.uint64)
+    falling = shingles[::-1]
+    least[falling % np.uint64(BINS)] = falling
+    least = least[least > 0]
+    places = _mixed(least * _ODD) % np.uint64(64 * SKETCH_WORDS)
+    parity = np.bincount(places.astype(int), minlength=64 * SKETCH_WORDS) & 1
+    return len(least), np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(size: int):
-    kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
+    kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("bins", pa.int64()),
                       ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
     number = np.arange(SAMPLES, dtype=np.uint64)
 
-    @F.arrow_udf("struct<n:bigint,digest:binary,bands:array<bigint>,sketch:array<bigint>,shingles:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,digest:binary,bands:array<bigint>,bins:bigint,sketch:array<bigint>,"
+                 "shingles:array<bigint>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _Hashes()
         for batch in batches:
@@ -96,10 +111,10 @@ def _sketches(size: int):
                 bands = np.zeros(BANDS, np.uint64)
                 for column in marked.reshape(BANDS, ROWS).T:
                     bands = _mixed(bands * _ODD + column)
-                parity = np.bincount((marked % np.uint64(64 * SKETCH_WORDS)).astype(int), minlength=64 * SKETCH_WORDS) & 1
+                bins, sketch = _odd_sketch(shingles)
                 rows.append({"n": len(shingles), "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
                              "bands": bands.view(np.int64), "shingles": shingles.view(np.int64),
-                             "sketch": np.packbits(parity.astype(np.uint8)).view(np.int64)})
+                             "bins": bins, "sketch": sketch})
             yield pa.array(rows, kind)
 
     return sketch
@@ -110,6 +125,28 @@ def _toggled(a: Column, b: Column) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_WORDS)))
 
 
+def _may_link(a: Column, b: Column, similar: int) -> Column:
+    """Whether the sizes and sketches of two sets (structs of ``n``, ``bins`` and
+    ``sketch``) allow a similarity of ``similar`` percent."""
+    share, bits = similar / 100, 64.0 * SKETCH_WORDS
+
+    def fill(n):
+        return 1 - F.exp(-n / BINS)
+
+    # Sets no more similar than that have this many shingles together, and agree
+    # in that share of the bins that either fills.
+    union = (a["n"] + b["n"]) / (1 + share)
+    filled = (a["bins"] + b["bins"]) * fill(union) / (fill(a["n"]) + fill(b["n"]))
+    differ = a["bins"] + b["bins"] - 2 * share * filled
+    chance = 4 * share * (1 - share) * filled * F.greatest(F.lit(0.0), 1 - filled / union)
+    # Samples that fall on the same bit cancel each other.
+    left = F.exp(-4 * differ / bits)
+    chance += F.greatest(F.lit(0.0), bits / 4 * (1 - left) - differ * left)
+    most = bits / 2 * (1 - F.sqrt(left)) + SPREAD * F.sqrt(chance) + 1
+    return ((100 * F.least(a["n"], b["n"]) >= similar * F.greatest(a["n"], b["n"]))
+            & (_toggled(a["sketch"], b["sketch"]) <= most))
+
+
 def _links(pairs: DataFrame, sketched: DataFrame, similar: int) -> DataFrame:
     """Those ``pairs`` (``u``, ``v``) whose full sets are similar enough.  Only
     the sets of documents in some pair are moved."""
@@ -143,31 +180,33 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     nodes = filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
     banded = (filled.select(F.col("row").alias("node"), "bands").join(nodes.select("node"), "node", "left_semi")
               .select("node", F.explode("bands").alias("bucket")))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(banded.join(shared, "bucket"), "near-buckets")
-    sketches = filled.select(F.col("row").alias("node"), "sketch")
+    reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
+    centres = members.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("centre"))
+    members = stored(members.join(centres, "bucket").where("node != centre"), "near-members")
+    sketches = filled.select(F.col("row").alias("node"), F.struct("n", "bins", "sketch").alias("s"))
 
     def close(pairs):
-        a = sketches.select(F.col("node").alias("u"), F.col("sketch").alias("a"))
-        b = sketches.select(F.col("node").alias("v"), F.col("sketch").alias("b"))
-        return pairs.join(a, "u").join(b, "v").where(_toggled(F.col("a"), F.col("b")) <= MOST_TOGGLED).select("u", "v")
-
-    to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
-    linked = stored(_links(close(to_first), sketched, similar), "near-links")
-    apart = (members.where("node > first AND members > 2")
-             .join(linked.select(F.col("u").alias("first"), F.col("v").alias("node")), ["first", "node"], "left_anti"))
+        a = sketches.select(F.col("node").alias("u"), F.col("s").alias("a"))
+        b = sketches.select(F.col("node").alias("v"), F.col("s").alias("b"))
+        return pairs.join(a, "u").join(b, "v").where(_may_link(F.col("a"), F.col("b"), similar)).select("u", "v")
+
+    to_centre = members.select(F.least("centre", "node").alias("u"), F.greatest("centre", "node").alias("v")).distinct()
+    linked = stored(_links(close(to_centre), sketched, similar), "near-links")
     # Documents connected through any bucket need no further comparison.
     connected = stored(components(linked), "near-connected")
-
-    def placed(rows):
-        return (rows.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
-                .join(sketches, "node"))
-
-    others = placed(members.where("node > first AND members > 2"))
-    lone = placed(apart).select("bucket", F.col("node").alias("lone"), F.col("sketch").alias("own"),
-                                F.col("root").alias("own_root"))
+    roots = [connected.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root")) for name in ("node", "centre")]
+    others = (members.where("members > 2").join(roots[0], "node", "left").join(roots[1], "centre", "left")
+              .withColumn("root", F.coalesce("node_root", "node"))
+              .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre")))
+    # A bucket whose members are all connected to its centre is done.
+    others = stored(others.join(others.where("apart").select("bucket").distinct(), "bucket", "left_semi")
+                    .join(sketches, "node").select("bucket", "node", "root", "apart", "s"), "near-others")
+    lone = others.where("apart").select("bucket", F.col("node").alias("lone"), F.col("s").alias("own"),
+                                        F.col("root").alias("own_root"))
     among = (lone.join(others, "bucket")
-             .where((F.col("own_root") != F.col("root")) & (_toggled(F.col("own"), F.col("sketch")) <= MOST_TOGGLED))
+             .where((F.col("own_root") != F.col("root")) & _may_link(F.col("own"), F.col("s"), similar))
              .select(F.least("lone", "node").alias("u"), F.greatest("lone", "node").alias("v")).distinct())
     edges = linked.unionByName(_links(among, sketched, similar))
     roots = components(edges)
