@@ -185,7 +185,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
     centres = members.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("centre"))
     members = stored(members.join(centres, "bucket").where("node != centre"), "near-members")
-    sketches = filled.select(F.col("row").alias("node"), F.struct("n", "bins", "sketch").alias("s"))
+    sketches = filled.select(F.col("row").alias("node"), F.struct("n", "bins", "sketch", "bands").alias("s"))
 
     def close(pairs):
         a = sketches.select(F.col("node").alias("u"), F.col("s").alias("a"))
@@ -207,6 +207,8 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
                                         F.col("root").alias("own_root"))
     among = (lone.join(others, "bucket")
              .where((F.col("own_root") != F.col("root")) & _may_link(F.col("own"), F.col("s"), similar))
+             # A pair leaves the join once, from the least bucket it shares.
+             .where(F.col("bucket") == F.array_min(F.array_intersect("own.bands", "s.bands")))
              .select(F.least("lone", "node").alias("u"), F.greatest("lone", "node").alias("v")).distinct())
     edges = linked.unionByName(_links(among, sketched, similar))
     roots = components(edges)
