@@ -166,15 +166,15 @@ def test_position_clusters_match_brute_force(spark, sf001, odd):
 def test_forecast_values_match_brute_force(spark, sf01):
     import datetime as dt
     acts = _acts(sf01)
-    acts = acts[acts.data_hora.notna()].copy()
+    acts = acts[acts.data_hora <= acts.ingested_at].copy()
     acts["d"] = acts.data_hora.dt.date
     lat, lon = acts.latitude, acts.longitude
     cotia = lat.between(-23.525, -23.510) & lon.between(-46.205, -46.185)
     acts["regiao"] = "Região não mapeada"
     acts.loc[lat.isna() | lon.isna(), "regiao"] = "Sem sinal GPS"
     acts.loc[cotia, "regiao"] = "Cotia - Centro"
-    last = acts.d.max()
-    recent = acts[acts.d > last - dt.timedelta(days=28)]
+    last = min(acts.d.max(), acts.ingested_at.max().date() - dt.timedelta(days=1))
+    recent = acts[(acts.d > last - dt.timedelta(days=28)) & (acts.d <= last)]
     want = {}
     for region in acts.regiao.unique():
         for k in range(1, 8):
@@ -187,6 +187,15 @@ def test_forecast_values_match_brute_force(spark, sf01):
     assert got == want
 
 
+def test_forecast_ignores_clocks_running_ahead(spark, sf01):
+    from pyspark.sql import functions as F
+    from vigia.operators.models import weekly_volume_forecast
+    acts = spark.read.parquet(f"{sf01}/activations.parquet")
+    ahead = acts.limit(1).withColumn("data_hora", F.col("ingested_at") + F.expr("INTERVAL 400 DAYS"))
+    assert sorted(weekly_volume_forecast(acts.unionByName(ahead)).collect()) == sorted(
+        weekly_volume_forecast(acts).collect())
+
+
 def test_gap_histogram_matches_brute_force(spark, odd):
     from vigia.plans import sequences
     gaps = _gaps(_acts(odd))
