@@ -171,7 +171,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     nothing.  A document without an id is kept only if its whole group has none.
     """
     # A batch and its shingle sets take several times the texts' memory.
-    with arrow_rows(docs.sparkSession, 1000):
+    with arrow_rows(docs.sparkSession, 250):
         sketched = stored(docs.select("doc_id", content_hash(docs["text"]).alias("content"),
                                       F.monotonically_increasing_id().alias("row"), _sketches(size)("text").alias("s"))
                           .select("doc_id", "content", "row", "s.*"), "near-sketches")
