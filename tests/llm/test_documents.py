@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from vigia.llm import attention, copies, leaks, licenses, mixing, near, passages, secrets, tokens, toxicity
+from vigia.llm import attention, copies, leaks, licenses, mixing, near, passages, scoring, secrets, tokens, toxicity
 
 WORDS = [a + b for a in "ba de fi go lu mi no pa re su".split() for b in "lan dor ven mis tok".split()]
 SCHEMA = "doc_id long, text string, source string, kept string, size string"
@@ -165,3 +166,15 @@ def test_every_unit_is_scored_once_and_training_helps():
     start = attention.initial(np.bincount(stream, minlength=attention.UNITS))
     trained = attention.train(start, np.repeat(cut, 200, 0), 0.01)
     assert attention.log10_scores(trained, cut).sum() > 0.6 * attention.log10_scores(start, cut).sum()
+
+
+def test_scores_cover_odd_texts_and_follow_the_training_words(spark):
+    texts = ["the cat sat on the mat"] * 30 + ["the cat sat on the mat", "tam eht no tas tac eht", "", None, "the " * 30_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = scoring.score_documents(docs, F.col("doc_id") < 30).toPandas().set_index("doc_id").sort_index()
+    assert got["train_tokens"].eq(30 * 7).all() and got["n_tokens"].tolist()[30:] == [7, 7, 1, 1, 30_001]
+    assert got["n_known"].tolist()[30:] == [7, 1, 1, 1, 30_001]
+    assert got.loc[30, "score"] > got.loc[31, "score"] and (got["score"] < 0).all() and np.isfinite(got["score"]).all()
+    assert got.loc[32, "base_score"] == pytest.approx(np.log10(30.5 / (210 + 0.5 * 7)))
+    untrained = scoring.score_documents(docs, F.lit(False)).toPandas()
+    assert untrained["n_known"].eq(0).all() and np.isfinite(untrained["score"]).all()
