@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigia.operators import sequences, spatial
+from vigia.schemas import RAW_COLUMNS
 from vigia.session import use_utc
 from vigia.sources.listing_pages import read_table
 
@@ -52,3 +53,13 @@ def spatial_grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, gaps between consecutive times counted in log-scale bins."""
     return sequences.gap_histogram(_acts(spark, data_dir))
+
+
+def device_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activations whose status word or camera state differs from the device's previous one."""
+    return sequences.status_changes(_acts(spark, data_dir))
+
+
+def fill_missing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activation with its own position or the latest earlier one of its device."""
+    return sequences.fill_positions(_acts(spark, data_dir).select(*RAW_COLUMNS))
