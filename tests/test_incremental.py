@@ -37,6 +37,7 @@ def test_incremental_ingest_resumes_after_a_stop_between_writes(spark):
     assert pipeline.incremental_ingest(pages, raw, done) == 0
     stored = spark.table(raw)
     assert sorted(r["page_id"] for r in stored.collect()) == [1, 2, 3, 4]
+    assert sorted(r["page_id"] for r in spark.table(done).collect()) == [1, 2, 3, 4]
     assert stored.where(F.col("ingested_at") == F.lit("2024-01-04 10:00:00").cast("timestamp")).count() == 1
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from vigia.functions import calendar
 from vigia.operators.sequences import gap_rows
+from vigia.session import stored
 
 c = F.col
 
@@ -80,8 +81,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 20
     error are reported, so every key at or above ``support`` is included.
     """
     body = partial(_summaries, column=column, k=k)
-    summed = (df.select(column).mapInArrow(body, _SUMMARY_SCHEMA)
-              .groupBy("key").agg(F.sum("count").alias("approx_rows")))
+    # Stored, since the row count and the keys are both read from it.
+    summed = stored(df.select(column).mapInArrow(body, _SUMMARY_SCHEMA)
+                    .groupBy("key").agg(F.sum("count").alias("approx_rows")), "key-summary")
     n = summed.where(c("key").isNull()).agg(F.sum("approx_rows")).scalar()
     threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * n
     return (summed.where(c("key").isNotNull() & (c("approx_rows") >= threshold))

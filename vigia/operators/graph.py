@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from vigia.session import cut_lineage
 
 c = F.col
-MAX_ROUNDS = 64
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ def contract_locally(edges: DataFrame, locality: Column | None = None) -> DataFr
     return grouped.mapInArrow(_contract_batches, grouped.schema)
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
-               locality: Column | None = None) -> DataFrame:
+def components(edges: DataFrame, locality: Column | None = None) -> DataFrame:
     """Map every node of ``edges`` (columns ``u``, ``v``, comparable) to the
     smallest node of its component: columns ``node``, ``root``.
 
@@ -101,12 +99,8 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
     oriented = contracted.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     current = cut_lineage(oriented)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = cut_lineage(_small_star(_large_star(current)))
-    else:
-        raise RuntimeError("connected components did not converge")
     pairs = current.select(c("u").alias("node"), c("v").alias("root"))
     roots = current.select(c("v").alias("node"), c("v").alias("root"))
     return pairs.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.session import cut_lineage
+from vigia.session import cut_lineage, stored
 
 _TIE, _PART, _POS = "_order_tie", "_order_part", "_order_pos"
 
@@ -76,23 +76,15 @@ def key_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = None)
     return number_rows(distinct, [F.col(key).asc_nulls_first()], id_col, partitions)
 
 
-# Largest key table broadcast to every task (e.g. distinct phones): a few
-# tens of MB, far cheaper than shuffling every row by key.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
 def attach_key_ids(df: DataFrame, key: str, id_col: str,
                    partitions: int | None = None) -> DataFrame:
     """Add ``id_col``, the dense rank of ``key``, to every row of ``df``.
 
-    The join matches NULL to NULL.  The key table is stored once in the
-    checkpoint folder and counted: up to ``MAX_BROADCAST_KEYS`` keys it is
-    broadcast, so the rows are not shuffled at all; above that the planner
-    shuffles both sides and splits a hot key's partition (skew join).
+    The join matches NULL to NULL.  The key table is stored first, so the
+    planner knows its size: it broadcasts a small one, and otherwise shuffles
+    both sides and splits a hot key's partition (skew join).
     """
-    ids = cut_lineage(key_ids(df, key, id_col, partitions).select(
-        F.col(key).alias("_key_value"), F.col(id_col)))
-    small = ids.count() <= MAX_BROADCAST_KEYS
-    side = F.broadcast(ids) if small else ids
-    joined = df.join(side, df[key].eqNullSafe(side["_key_value"]), "left")
+    keys = stored(key_ids(df, key, id_col, partitions).select(
+        F.col(key).alias("_key_value"), F.col(id_col)), "key-ids")
+    joined = df.join(keys, df[key].eqNullSafe(keys["_key_value"]), "left")
     return joined.drop("_key_value")

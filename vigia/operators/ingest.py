@@ -18,11 +18,6 @@ def instant(now: dt.datetime | str | None) -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def min_cells_filter(rows: DataFrame, n: int = 6) -> DataFrame:
-    """Keep rows with at least ``n`` td cells."""
-    return rows.where(F.col("n_cells") >= n)
-
-
 def raw_projection(rows: DataFrame, ingested_at: Column | None = None,
                    whole_word_status: bool = False,
                    extra: tuple[str, ...] = ()) -> DataFrame:

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions import geo
-from vigia.session import bounded_broadcast
+from vigia.session import stored
 
 FINE_DEG = 0.05
 COARSE_DEG = 10.0
 MAX_FINE_CELLS = 4096
 CLIP_DEG = 1000.0
-MAX_CELL_ROWS = 2_000_000
 
 c = F.col
 
@@ -67,13 +66,15 @@ def label_by_boxes(acts: DataFrame, boxes: DataFrame) -> DataFrame:
     mapeada' and a NULL box_id.
     """
     fine, coarse = cell_index(boxes)
-    fine = bounded_broadcast(fine, MAX_CELL_ROWS)
-    coarse = bounded_broadcast(coarse, MAX_CELL_ROWS)
+    # Stored, their sizes are known, so the planner broadcasts them if small.
+    fine, coarse = stored(fine, "fine-cells"), stored(coarse, "coarse-cells")
     lat, lon = c("latitude"), c("longitude")
+    # No box has cells up there: rows without a position spread over the tasks.
+    nowhere = F.lit(1_000_000) + F.pmod(F.xxhash64(*acts.columns), F.lit(1_000_000))
     keyed = acts.select(
         "*",
-        _cell(lat, FINE_DEG).alias("_fi"), _cell(lon, FINE_DEG).alias("_fj"),
-        _cell(lat, COARSE_DEG).alias("_ci"), _cell(lon, COARSE_DEG).alias("_cj"),
+        F.coalesce(_cell(lat, FINE_DEG), nowhere).alias("_fi"), _cell(lon, FINE_DEG).alias("_fj"),
+        F.coalesce(_cell(lat, COARSE_DEG), nowhere).alias("_ci"), _cell(lon, COARSE_DEG).alias("_cj"),
     )
     joined = (keyed
               .join(fine.withColumnRenamed("_i", "_fi").withColumnRenamed("_j", "_fj"),

@@ -229,23 +229,24 @@ def pages_to_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ingest(pages: DataFrame, raw_table: str, done_table: str) -> int:
     """Append the rows of pages not yet ingested and record them as done.
 
-    A page counts as done when the done table lists it or the raw table holds
-    rows of it, so a run stopped between its two writes is resumed without
-    repeats.  Rows carry ``page_id`` and the page's fetch time as
-    ``ingested_at``.  Returns the number of rows appended.
+    Rows carry ``page_id`` and the page's fetch time as ``ingested_at``.  A run
+    stopped between its two writes leaves rows of pages not marked done: those
+    pages are marked now, without parsing them again.  They are looked up only
+    among rows with the open pages' fetch times.  Returns the rows appended.
     """
     spark = pages.sparkSession
-    done = None
-    for table in (done_table, raw_table):
-        if sinks.table_exists(spark, table):
-            ids_ = _table(spark, table).select("page_id")
-            done = ids_ if done is None else done.unionByName(ids_)
-    todo = pages if done is None else pages.join(done.distinct(), "page_id", "left_anti")
-    parsed = cut_lineage(parse_pages(todo))
-    rows = raw_projection(data_rows(parsed), F.col("fetched_at"), extra=("page_id",))
-    appended = sinks.append_table(rows, raw_table)
-    markers = parsed.where(c("row_idx").isNull()).select("page_id", "fetched_at")
-    sinks.append_table(markers, done_table)
+    todo = pages
+    if sinks.table_exists(spark, done_table):
+        todo = pages.join(_table(spark, done_table).select("page_id"), "page_id", "left_anti")
+    open_pages = cut_lineage(todo.select("page_id", "fetched_at"))
+    first, last = open_pages.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return 0
+    if sinks.table_exists(spark, raw_table):
+        landed = _table(spark, raw_table).where(c("ingested_at").between(F.lit(first), F.lit(last)))
+        todo = todo.join(landed.select("page_id").distinct(), "page_id", "left_anti")
+    appended = sinks.append_table(fetched_rows(todo), raw_table)
+    sinks.append_table(open_pages, done_table)
     return appended
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: time zone, shared work folders and bounded broadcasts."""
+"""Session-level helpers: time zone, shared work folders and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -65,14 +64,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    Dimension tables such as region boxes do not grow with the data, but they
-    are checked anyway: above the bound the join is left to the planner, which
-    shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
