@@ -178,3 +178,10 @@ def test_scores_cover_odd_texts_and_follow_the_training_words(spark):
     assert got.loc[32, "base_score"] == pytest.approx(np.log10(30.5 / (210 + 0.5 * 7)))
     untrained = scoring.score_documents(docs, F.lit(False)).toPandas()
     assert untrained["n_known"].eq(0).all() and np.isfinite(untrained["score"]).all()
+
+
+def test_every_training_text_teaches_the_order_of_its_words(spark):
+    text = "one two three four five six seven eight " * 10
+    docs = spark.range(3001).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    got = scoring.score_documents(docs, F.col("doc_id") < 3000).where("doc_id = 3000").first()
+    assert got["score"] / got["n_tokens"] > -0.5 > got["base_score"] / got["n_tokens"]
