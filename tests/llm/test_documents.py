@@ -168,6 +168,20 @@ def test_every_unit_is_scored_once_and_training_helps():
     assert attention.log10_scores(trained, cut).sum() > 0.6 * attention.log10_scores(start, cut).sum()
 
 
+def test_context_tells_apart_ids_of_one_group():
+    # After unit 0 comes id 3 of the last group, after unit 1 its id 5.
+    draw = np.random.default_rng(1).integers(0, 2, 20_000)
+    stream = np.stack([draw, np.full(len(draw), attention.UNITS - 1)], 1).ravel()
+    member = np.stack([0 * draw, 3 + 2 * draw], 1).ravel()
+    cut, _ = attention.windows(stream, np.array([len(stream)]))
+    within = np.zeros((len(cut), attention.STEP), np.int64)
+    within[cut[:, attention.CONTEXT + 1:] < attention.UNITS] = member
+    start = attention.initial(np.bincount(stream, minlength=attention.UNITS), np.full((attention.GROUPS, 8), 1 / 8))
+    trained = attention.train(attention.train(start, cut, 0.04, within), cut, 0.02, within)
+    inside = attention.log10_scores(trained, cut, member) - attention.log10_scores(trained, cut)
+    assert inside[1::2].mean() > np.log10(0.7) and inside[::2].max() == 0
+
+
 def test_scores_cover_odd_texts_and_follow_the_training_words(spark):
     texts = ["the cat sat on the mat"] * 30 + ["the cat sat on the mat", "tam eht no tas tac eht", "", None, "the " * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
