@@ -90,6 +90,13 @@ def test_licenses(docs):
     assert found[9] == (7, ["cc-by-nc", "mit"], 1.0) and found[5] == (0, [], 0.0)
 
 
+def test_each_licence_of_a_text_is_found(spark):
+    (mit, bsd), gpl = [licenses.TEMPLATES[i][1] for i in (0, 3)], licenses.TEMPLATES[5][1]
+    docs = spark.createDataFrame([(1, f"{mit}. {bsd}."), (2, f"{mit}. {gpl}. {bsd}."), (3, bsd)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs).collect()}
+    assert found == {1: ["bsd", "mit"], 2: ["bsd", "gpl", "mit"], 3: ["bsd"]}
+
+
 def test_piece_counts_match_greedy_search(spark):
     pieces = [bytes([b]) for b in range(256)] + [b" a", b" ab", b"abc", b"bcd", b"cde", b" abcdex", b"dex", b"ca"]
 

@@ -1,9 +1,9 @@
 """Recognise software and content licences in documents.
 
-Licence templates are indexed by word and position.  A document looks up its
-rarest licence words (highest inverse document frequency over all documents);
-where several of them stand at the same distances as in a template, and the
-template's key phrase occurs, the document carries that licence.
+Licence templates are indexed by word and position.  For each template whose key
+phrase occurs, a document looks up the rarest of the template's words that it has
+(highest inverse document frequency over all documents); where several of them
+stand at the same distances as in the template, it carries that licence.
 """
 
 from __future__ import annotations
@@ -119,24 +119,20 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     weights = word_weights(found)
     ranked = sorted(weights, key=lambda w: (-weights[w], w))
     spark = docs.sparkSession
-    rarest = F.slice(F.array_sort(F.transform(
-        F.array_distinct("hits.word"), lambda w: F.struct(F.array_position(_strings(ranked or [""]), w), w.alias("word")))),
-        1, LOOKED_UP)
-    looked_up = (found.where(F.size("proven") > 0)
-                 .withColumn("_rarest", F.transform(rarest, lambda r: r["word"]))
-                 .select("_row", "proven", "_rarest", F.explode("hits").alias("hit"))
-                 .where(F.array_contains("_rarest", F.col("hit.word"))))
+    own = [{word for number, _, word in _template_words() if number == n} for n in range(len(TEMPLATES))]
+    by_rarity = F.array(*(_strings([w for w in ranked if w in words] or [""]) for words in own))
+    rarest = F.transform("proven", lambda t: F.struct(t.alias("template"), F.slice(F.filter(
+        F.element_at(by_rarity, t + 1), lambda w: F.array_contains("_present", w)), 1, LOOKED_UP).alias("words")))
+    looked_up = (found.where(F.size("proven") > 0).withColumn("_present", F.array_distinct("hits.word"))
+                 .select("_row", "hits", F.explode(rarest).alias("own"))
+                 .select("_row", F.col("own.template").alias("_template"), F.explode(F.filter(
+                     "hits", lambda hit: F.array_contains("own.words", hit["word"]))).alias("hit")))
     index = spark.createDataFrame(_template_words(), "template int, place int, word string")
     # As many rows as the templates above have words.
-    matched = (looked_up.join(F.broadcast(index), F.col("hit.word") == index["word"])
-               .where(F.array_contains("proven", F.col("template")))
+    matched = (looked_up.join(F.broadcast(index), (F.col("hit.word") == index["word"]) & (F.col("_template") == index["template"]))
                .groupBy("_row", "template", (F.col("hit.at") - F.col("place")).alias("shift"))
                .agg(F.count_distinct("place").alias("aligned")))
-    sizes = {}
-    for number, _, word in _template_words():
-        sizes.setdefault(number, set()).add(word)
-    size = F.element_at(F.array(*(F.lit(min(len(sizes[n]), LOOKED_UP)) for n in range(len(TEMPLATES)))),
-                        F.col("template") + 1)
+    size = F.element_at(F.array(*(F.lit(min(len(words), LOOKED_UP)) for words in own)), F.col("template") + 1)
     share = F.least(F.col("aligned") / size, F.lit(1.0))
     label = F.element_at(_strings([label for label, _, _ in TEMPLATES]), F.col("template") + 1)
     labelled = (matched.where((share >= ENOUGH) & (F.col("aligned") >= 2))
