@@ -137,6 +137,14 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert [tuple(s) for s in left[2]["removed"]] == [(found[0]["start"], found[0]["end"])]
 
 
+def test_repeated_lists_of_short_lines_are_passages(spark):
+    lines = "\n".join(prose(1, 60).split())
+    docs = spark.createDataFrame([(1, lines), (2, lines), (3, f"other\nlines\n{lines}\nfollow\nhere"), (4, "0\n" * 50),
+                                  (5, "\n".join(prose(9, 60).split()))], "doc_id long, text string")
+    found = {r["doc_id"]: (r["start"], r["end"], r["words"], r["kept_in"]) for r in passages.repeated_passages(docs).collect()}
+    assert found == {2: (0, len(lines), 60, [1]), 3: (12, 12 + len(lines), 60, [1]), 4: (40, 99, 30, [4])}
+
+
 def test_leaked_questions_with_other_values(spark):
     asked = "a farmer called Ana packs 12 crates of pears and 7 kg of plums before Ana drives to the market with 12 crates"
     other = asked.replace("Ana", "Rui").replace("12", "40")
