@@ -153,7 +153,20 @@ def test_leaked_questions_with_other_values(spark):
                                   (3, mixed), (4, prose(4, 90)), (5, None)], "doc_id long, text string")
     found = {r["doc_id"]: r["altered"] for r in leaks.find_leaks(
         docs, spark.createDataFrame([(7, asked), (8, ""), (9, None)], "item_id long, text string")).collect()}
-    assert found == {1: False, 2: True}
+    assert found == {1: False, 2: True, 3: True}
+
+
+def test_edited_and_short_questions_are_leaks(spark):
+    asked = {1: "the baker Maria sells 2 loaves and 2 buns then counts how many coins remain",
+             2: "what is the capital of peru", 3: "add 1 2 3 4 5 6 7 8 9 10 11 12",
+             4: "why"}
+    texts = {1: asked[1].replace("Maria", "Anna Lee"), 2: asked[1].replace("then", "and later"),
+             3: asked[1].replace("counts", "checks"), 4: asked[1].replace("2 loaves and 2", "3 loaves and 5"),
+             5: f"{prose(1, 20)} What is the capital of Peru? {prose(2, 20)}", 6: asked[3], 7: asked[3].replace("12", "13"),
+             8: "why does the baker sell 2 loaves and count how many hours remain", 9: prose(3, 60)}
+    found = leaks.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                             spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 3)}
 
 
 def test_toxicity_tolerates_inserted_characters():
