@@ -6,15 +6,31 @@ only: on UTF-8 bytes these are ``bytes.split()`` and ``bytes.lower()``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# A-Z to a-z, any other ASCII character but a letter to a space.
+_LETTERS = bytes(ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
+
+
+def letter_runs(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Runs of letters in UTF-8 ``texts``, every character beyond ASCII counting as
+    one: for each run the number of its text and of its spelling, and the spellings."""
+    runs = pc.ascii_split_whitespace(pa.array([text.translate(_LETTERS).strip() for text in texts], pa.large_string()))
+    owner, coded = pc.list_parent_indices(runs).to_numpy(), pc.list_flatten(runs).dictionary_encode()
+    codes, full = coded.indices.to_numpy(), pc.binary_length(coded.dictionary).to_numpy() > 0
+    return owner[full[codes]], codes[full[codes]], coded.dictionary
+
+
 def utf8(value) -> bytes:
     """Bytes of one Arrow string value; a null counts as empty."""
     return value.as_buffer().to_pybytes() if value.is_valid else b""
