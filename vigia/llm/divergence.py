@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.llm.text import letter_runs, table, utf8
+from vigia.llm.text import letter_runs, portions, table, utf8
 from vigia.session import stored
 
 LEAST_DOCS = 3
@@ -32,7 +32,7 @@ _BLOCK = 1 << 21
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each source uses a term, and in how many documents, per batch."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in portions(whole, whole["text"])):
         groups = pa.StructArray.from_arrays([batch["lang"], batch["source"]], ["lang", "source"])
         names = sorted({(g["lang"], g["source"]) for g in groups.to_pylist()})
         number = {name: i for i, name in enumerate(names)}
@@ -142,7 +142,8 @@ def pair_differences(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """
     kept = kept.withColumn("band", F.floor(F.log2("total")).cast("int"))
     size = F.expr("greatest(64, shiftright(8192, least(band, 13)))")
-    bands = kept.groupBy("lang", "band").agg(F.ceil(F.count(F.lit(1)) / size).alias("slots"))
+    # Stored, so that the planner knows how small it is and leaves the terms where they are.
+    bands = stored(kept.groupBy("lang", "band").agg(F.ceil(F.count(F.lit(1)) / size).alias("slots")), "term-bands")
     slot = ["lang", "band", "slot"]
     placed = (kept.join(bands, ["lang", "band"]).withColumn("slot", F.pmod(F.xxhash64("term"), "slots"))
               .withColumn("position", F.row_number().over(Window.partitionBy(*slot).orderBy("term")) - 1))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import fold_is, letter_runs, table, utf8
+from vigia.llm.text import fold_is, letter_runs, portions, table, utf8
 from vigia.session import stored
 
 # Lengths of n-grams, longest first; 0 stands for whole words.
@@ -27,7 +27,7 @@ ENTRIES = 50_000
 UNKNOWN = "und"
 # Longer runs of letters, as in scripts without spaces, count as several words.
 _LONGEST = 30
-_CACHED = 500_000
+_CACHED = 200_000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -46,7 +46,7 @@ def _texts(values: pa.Array) -> list[bytes]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in portions(whole, whole["text"])):
         lang = batch["lang"].dictionary_encode()
         text, code, words = letter_runs(_texts(batch["text"]))
         size = max(len(words), 1)
@@ -135,16 +135,16 @@ def language(text: Column, model: dict) -> Column:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = {}
         for batch in batches:
-            texts = _texts(batch)
-            names, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if model["langs"] and texts:
+            names, score = [], []
+            for part in portions(batch, batch):
+                texts = _texts(part)
+                lettered = [bool(model["langs"] and _LETTER.search(text.decode())) for text in texts]
                 if len(cache) > _CACHED:
                     cache = {}
-                best, sure = _predict(texts, model, cache)
-                for i, value in enumerate(texts):
-                    if _LETTER.search(value.decode()):
-                        names[i], score[i] = model["langs"][best[i]], sure[i]
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
+                best, sure = _predict(texts, model, cache) if any(lettered) else ([0] * len(texts), [0.0] * len(texts))
+                names += [model["langs"][b] if known else UNKNOWN for b, known in zip(best, lettered)]
+                score += [float(s) if known else 0.0 for s, known in zip(sure, lettered)]
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
 
     return identify(text)
 

@@ -31,6 +31,16 @@ def letter_runs(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Arra
     return owner[full[codes]], codes[full[codes]], coded.dictionary
 
 
+def portions(rows, texts: pa.Array, most: int = 8 << 20) -> Iterator:
+    """Consecutive slices of ``rows`` whose ``texts`` take about ``most`` bytes each,
+    so that the memory a batch needs doesn't grow with the length of its texts."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=0)), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield rows.slice(start, end - start)
+
+
 def utf8(value) -> bytes:
     """Bytes of one Arrow string value; a null counts as empty."""
     return value.as_buffer().to_pybytes() if value.is_valid else b""
