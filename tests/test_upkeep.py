@@ -7,9 +7,11 @@ import hmac
 import uuid
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
+from tests.test_sinks import Stopped, stop_at
 from vigia.functions.privacy import pseudonym
 from vigia.operators.enrich import enriched_projection
 from vigia.operators.ingest import instant, raw_projection
@@ -46,6 +48,35 @@ def test_runs_give_the_same_ids_as_one_pass(spark, odd, sf001):
         assert_same(got.drop("id_registro", "id_usuario"), spark_rows(once.drop("id_registro", "id_usuario")))
 
 
+@pytest.mark.parametrize("step", [2, 4, 7, 8, 10])
+def test_a_stopped_run_is_repeated_without_loss_or_repeats(spark, sf001, monkeypatch, step):
+    acts = spark.read.parquet(f"{sf001}/activations.parquet").limit(300).cache()
+    half = acts.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    now, table = instant(pipeline.PIPELINE_NOW), f"default.extended_{uuid.uuid4().hex[:8]}"
+    first = upkeep.extend_enriched(acts.where(F.col("ingested_at") <= F.lit(half)), table, now)
+    given = {tuple(row) for row in spark.table(table).collect()}
+    with monkeypatch.context() as patched:
+        stop_at(patched, step)
+        with pytest.raises(Stopped):
+            upkeep.extend_enriched(acts.where(F.col("ingested_at") <= F.lit(half) + F.expr("INTERVAL 9 DAYS")), table, now)
+    rest = upkeep.extend_enriched(acts, table, now)
+    rows = {tuple(row) for row in spark.table(table).collect()}
+    assert first + rest == spark.table(table).count() == acts.count() and given <= rows
+    whole = f"{table}_once"
+    upkeep.extend_enriched(acts, whole, now)
+    assert {tuple(row) for row in spark.table(whole).collect()} == rows
+
+
+def test_every_month_of_scrapes_stays_readable(spark, odd):
+    acts = spark.read.parquet(f"{odd}/activations.parquet").select(*RAW_COLUMNS)
+    got = upkeep.raw_table_versions(spark, odd)
+    assert_same(got.drop("version"), spark_rows(acts))
+    months = got.groupBy("version").agg(F.min(F.trunc("ingested_at", "month")).alias("a"), F.max(F.trunc("ingested_at", "month")).alias("b"))
+    rows = months.orderBy("version").collect()
+    assert [r["version"] for r in rows] == list(range(1, len(rows) + 1)) and all(r["a"] == r["b"] for r in rows)
+    assert [r["a"] for r in rows] == sorted({r["a"] for r in rows})
+
+
 def test_gaps_match_a_walk_over_the_fetches(spark, odd, sf001):
     for data_dir in (odd, sf001):
         pages = spark.read.parquet(f"{data_dir}/listing_pages.parquet")

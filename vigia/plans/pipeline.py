@@ -19,7 +19,7 @@ from vigia.operators import gallery, ids, quality, regions
 from vigia.operators.ingest import instant, raw_projection
 from vigia.plans import jobs
 from vigia.schemas import ENRICHED_COLUMNS, RAW_COLUMNS
-from vigia.session import cut_lineage, use_utc
+from vigia.session import cut_lineage, stored, use_utc
 from vigia.sources.listing_pages import data_rows, parse_pages, read_table
 
 # Fixed clock of the stored-table queries, so results are reproducible.
@@ -269,20 +269,18 @@ def incremental_page_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -
 
 def upsert_activations(incoming: DataFrame, table: str) -> int:
     """Merge ``incoming`` raw rows into ``table`` so each content appears once
-    with its earliest sighting.  The merge is stored in the shared checkpoint
-    folder before the table is replaced, so the table is never read while it
-    is written.  Re-running with the same rows changes nothing."""
-    spark = incoming.sparkSession
-    merged = cut_lineage(quality.merge_earliest(_table(spark, table), incoming))
-    return sinks.overwrite_table(merged, table)
+    with its earliest sighting.  Only the dates of incoming activations are
+    rewritten.  Re-running with the same rows changes nothing.  Returns the
+    rows written."""
+    return sinks.merge_table(incoming.select(*RAW_COLUMNS), table, F.to_date("data_hora"), quality.merge_earliest)
 
 
 def activation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored activations, merge the parsed pages into them twice."""
-    table = jobs.qualified(jobs.DATABASE, "activations_store")
-    sinks.overwrite_table(_activations(spark, data_dir).select(*RAW_COLUMNS), "activations_store",
-                          database=jobs.DATABASE)
-    incoming = cut_lineage(fetched_rows(_pages(spark, data_dir)).select(*RAW_COLUMNS))
+    table = jobs.qualified(jobs.DATABASE, f"activations_store_{uuid.uuid4().hex[:12]}")
+    sinks.create_database(spark, jobs.DATABASE)
+    upsert_activations(_activations(spark, data_dir), table)
+    incoming = stored(fetched_rows(_pages(spark, data_dir)).select(*RAW_COLUMNS), "page-rows")
     upsert_activations(incoming, table)
     upsert_activations(incoming, table)
     return _table(spark, table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,48 +17,79 @@ from vigia.operators.ingest import conform_raw_schema, instant, raw_projection
 from vigia.plans import jobs
 from vigia.plans.pipeline import PIPELINE_NOW
 from vigia.schemas import CONTENT_COLUMNS, RAW_COLUMNS
-from vigia.session import cut_lineage, use_utc
+from vigia.session import cut_lineage, stored, use_utc
 from vigia.sources.listing_pages import data_rows, parse_pages, read_table
 
 c = F.col
 
 
 def save_records(records: DataFrame, table: str = jobs.RAW_TABLE, database: str | None = jobs.DATABASE,
-                 fmt: str = sinks.DEFAULT_FORMAT) -> int:
+                 fmt: str = sinks.DEFAULT_FORMAT, run: str | None = None, kept: int | None = sinks.KEPT) -> int:
     """Replace the raw table with ``records``, matching columns by name: missing
-    ones are NULL, unknown ones are left out.  Returns the rows written."""
-    return sinks.overwrite_table(conform_raw_schema(records), table, fmt, database)
+    ones are NULL, unknown ones are left out.  Returns the rows written.  ``run``
+    and ``kept`` are those of :func:`vigia.sinks.overwrite_table`."""
+    return sinks.overwrite_table(conform_raw_schema(records), table, fmt, database, run, kept)
+
+
+def all_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of every stored version of a replaced table, with its number as ``version``."""
+    shown = [spark.table(sinks.quoted(v.table)).withColumn("version", F.lit(v.number)) for v in sinks.versions(spark, table)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), shown)
+
+
+def raw_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw table by the records of each month of scrapes in turn, and read all versions back."""
+    use_utc(spark)
+    acts = read_table(spark, data_dir, "activations")
+    name = f"activations_monthly_{uuid.uuid4().hex[:12]}"
+    month = F.trunc("ingested_at", "month")
+    for row in acts.select(month.alias("first")).distinct().orderBy("first").collect():
+        begin = F.lit(row["first"]).cast("timestamp")
+        scraped = acts.where((c("ingested_at") >= begin) & (c("ingested_at") < F.add_months(F.lit(row["first"]), 1).cast("timestamp")))
+        save_records(scraped, name, run=str(row["first"]), kept=None)
+    return all_versions(spark, jobs.qualified(jobs.DATABASE, name))
 
 
 def extend_enriched(raw: DataFrame, table: str, now: Column) -> int:
-    """Append the rows of ``raw`` scraped after the last row of ``table``.
+    """Add the rows of ``raw`` scraped since the last run to the enriched ``table``.
 
     Record ids continue in scrape order and users in order of their first
-    record, so ids given earlier stay.  All rows of a run arrive in one append,
-    so a run that stopped is simply repeated.  Returns the rows appended.
+    record, so ids given earlier stay.  ``table_people`` holds every phone with
+    its id, and ``table_mark`` how far the last complete run came; it is written
+    last.  A run that stopped before is repeated over what it left behind, so
+    nothing is lost or doubled.  Only the scrape dates of new rows are rewritten,
+    and no others are read.  Returns the rows added.
     """
     spark = raw.sparkSession
-    given = known = None
-    if sinks.table_exists(spark, sinks.quoted(table)):
-        stored = spark.table(sinks.quoted(table))
-        given = stored.agg(F.max("ingested_at").alias("at"), F.max("id_registro").alias("records"),
-                           F.max("id_usuario").alias("users")).first()
-        known = stored.select(c("cliente_fone").alias("_phone"), "id_usuario").distinct()
-    new, records, users = raw.select(*RAW_COLUMNS), 0, 0
-    if given and given["records"]:
-        new = new.where(c("ingested_at") > F.lit(given["at"]))
-        records, users = given["records"], given["users"]
+    mark = sinks.rows_of(spark, f"{table}_mark")
+    upto, records, users = mark.select("upto", "records", "users").first() if mark is not None else (None, 0, 0)
+    new = raw.select(*RAW_COLUMNS)
+    if upto is not None:
+        new = new.where(c("ingested_at") > F.lit(upto))
     numbered = ids.record_ids(new, ["ingested_at", *CONTENT_COLUMNS])
-    numbered = numbered.withColumn("id_registro", c("id_registro") + records)
-    phones = numbered.groupBy(c("cliente_fone").alias("_phone")).agg(F.min("id_registro").alias("_first"))
-    if known is not None:
-        seen = known.select(c("_phone").alias("_seen"))
-        phones = phones.join(seen, c("_phone").eqNullSafe(c("_seen")), "left_anti")
-    fresh = ids.record_ids(phones, ["_first"], "id_usuario").select(
-        "_phone", (c("id_usuario") + users).alias("id_usuario"))
-    people = fresh if known is None else known.unionByName(fresh)
+    numbered = stored(numbered.withColumn("id_registro", c("id_registro") + records), "new-records")
+    last = numbered.agg(F.max("ingested_at"), F.max("id_registro")).first()
+    if last[1] is None and mark is not None:
+        return 0
+
+    def extend(column, given):
+        return lambda before, added: before.where(c(column) <= given).unionByName(added)
+
+    phones = numbered.groupBy("cliente_fone").agg(F.min(F.struct("id_registro", "ingested_at")).alias("first"))
+    people = sinks.rows_of(spark, f"{table}_people")
+    if people is not None:
+        known = people.where(c("id_usuario") <= users).select(c("cliente_fone").alias("_known"))
+        phones = phones.join(known, c("cliente_fone").eqNullSafe(c("_known")), "left_anti")
+    fresh = ids.record_ids(phones.select("cliente_fone", "first.*"), ["id_registro"], "id_usuario").select(
+        "cliente_fone", (c("id_usuario") + users).alias("id_usuario"), c("ingested_at").alias("since"))
+    sinks.merge_table(fresh, f"{table}_people", F.to_date("since"), extend("id_usuario", users))
+    people = sinks.rows_of(spark, f"{table}_people").select(c("cliente_fone").alias("_phone"), "id_usuario")
     joined = numbered.join(people, c("cliente_fone").eqNullSafe(c("_phone")))
-    return sinks.append_table(enrich.enriched_projection(joined, now), table)
+    sinks.merge_table(enrich.enriched_projection(joined, now), table, F.to_date("ingested_at"), extend("id_registro", records))
+    done = people.agg(F.max("id_usuario").alias("users")).select(
+        F.lit(last[0]).cast("timestamp").alias("upto"), F.lit(last[1] or 0).alias("records"), F.coalesce("users", F.lit(0)).alias("users"))
+    sinks.overwrite_table(done, f"{table}_mark")
+    return (last[1] or records) - records
 
 
 def incremental_enrich(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
