@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigia.llm import attention, copies, leaks, licenses, mixing, near, passages, scoring, secrets, tokens, toxicity
 
 WORDS = [a + b for a in "ba de fi go lu mi no pa re su".split() for b in "lan dor ven mis tok".split()]
@@ -91,12 +92,55 @@ def test_licenses(docs):
 
 
 def test_each_licence_of_a_text_is_found(spark):
-    (mit, bsd), gpl = [licenses.TEMPLATES[i][1] for i in (0, 3)], licenses.TEMPLATES[5][1]
+    (mit, bsd), gpl = [licenses.TEMPLATES[i][1] for i in (0, 3)], next(
+        wording for label, wording, _ in licenses.TEMPLATES if label == "gpl")
     docs = spark.createDataFrame([(1, f"{mit}. {bsd}."), (2, f"{mit}. {gpl}. {bsd}."), (3, bsd)], "doc_id long, text string")
     found = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs).collect()}
     assert found == {1: ["bsd", "mit"], 2: ["bsd", "gpl", "mit"], 3: ["bsd"]}
 
 
+# Opening words of well-known licence notices.
+NOTICES = {
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-nc": "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+           "any later version.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation; either version 2.1 of the License.",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation, either version 3 of the License.",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:",
+    "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation',
+    "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                'compliance with the License.',
+}
+
+
+def test_every_notice_gets_its_own_label_only(spark):
+    rows = [(label, f"{prose(1, 20)}\n{notice}\n{prose(2, 20)}", 1) for label, notice in NOTICES.items()]
+    docs = spark.createDataFrame([*rows, ("", prose(3, 90), 1), ("", None, 1)], "label string, text string, hits int")
+    assert {(r["label"], ",".join(r["labels"])) for r in licenses.find_licenses(docs).collect()} == {(x, x) for x in (*NOTICES, "")}
+
+
+def test_long_lists_and_many_rules_of_secrets(spark):
+    # Made-up checksums and token names.
+    text = "\n".join(f"{i:064x}" for i in range(5000))
+    rules = (*secrets.RULES, *(secrets.Rule(f"rule{i}", f"{a}{b}key{i}=[a-z]+") for i, (a, b) in enumerate(
+        (a, b) for a in WORDS[:10] for b in WORDS[10:15])))
+    docs = spark.createDataFrame([(text, "a"), (f"x {WORDS[9]}{WORDS[14]}key49=abc", "b"), (None, "c")], "text string, _own string")
+    found = {r["_own"]: r["secrets"] for r in secrets.find_secrets(docs, rules).collect()}
+    assert [s["start"] for s in found["a"]] == list(range(0, 5000 * 65, 65)) and found["c"] == []
+    assert [s["kind"] for s in found["b"]] == ["rule49"] and found["b"][0]["start"] == 2
+
+
 def test_piece_counts_match_greedy_search(spark):
     pieces = [bytes([b]) for b in range(256)] + [b" a", b" ab", b"abc", b"bcd", b"cde", b" abcdex", b"dex", b"ca"]
 
@@ -227,3 +271,14 @@ def test_every_training_text_teaches_the_order_of_its_words(spark):
     docs = spark.range(3001).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
     got = scoring.score_documents(docs, F.col("doc_id") < 3000).where("doc_id = 3000").first()
     assert got["score"] / got["n_tokens"] > -0.5 > got["base_score"] / got["n_tokens"]
+
+
+def test_pipeline_keeps_any_columns(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(150)
+    odd = docs.selectExpr("*", "'x' AS _id", "'y' AS _content", "'z' AS removed", "1 AS _digest")
+    odd.unionByName(odd.limit(3)).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(odd.columns) < set(mixed.columns) and 0 < mixed.count() <= 150
+    assert {tuple(r) for r in mixed.select("_id", "_content", "removed", "_digest").distinct().collect()} == {("x", "y", "z", 1)}

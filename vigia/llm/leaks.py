@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import content_hash, table, utf8
+from vigia.llm.text import content_hash, pack, table, unpack, utf8
 from vigia.session import stored
 
 # Words in a window, and how many of them must not be placeholders.
@@ -213,8 +213,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, enough: float = ENOUGH) ->
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (content_hash(docs["text"]) == F.col("_content")), "left_anti")
+    rows = pack(docs, "doc_id", "text")
+    return unpack(rows.join(leaked, rows["doc_id"].eqNullSafe(F.col("_id"))
+                            & (content_hash(rows["text"]) == F.col("_content")), "left_anti"), docs)
 
 
 def leak_report(spark, data_dir: str) -> DataFrame:

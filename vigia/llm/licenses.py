@@ -9,11 +9,13 @@ stand at the same distances as in the template, it carries that licence.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import table
+from vigia.llm.text import pack, table, unpack
 from vigia.session import cut_lineage
 
 # Digits, letters and everything beyond ASCII.
@@ -26,23 +28,41 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label, wording and the key phrase without which the wording proves nothing.
+# Terms of a Creative Commons attribution licence and their label.
+_ATTRIBUTION = {
+    "": "cc-by", "noncommercial": "cc-by-nc", "sharealike": "cc-by-sa", "noderivatives": "cc-by-nd",
+    "noncommercial sharealike": "cc-by-nc-sa", "noncommercial noderivatives": "cc-by-nc-nd",
+}
+_GNU = {"": "gpl", "lesser ": "lgpl", "affero ": "agpl"}
+
+
+def _creative_commons(terms: str, label: str) -> tuple:
+    name = f"attribution {terms}".strip()
+    # What follows tells the licence from those with further terms.
+    keys = tuple(f"{name} {after}" for after in ("1", "2", "3", "4", "international", "license", "unported"))
+    return label, f"this work is licensed under a creative commons {name} 4 0 international license", keys
+
+
+# Label, wording and key phrases: without one of them the wording proves nothing.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files to deal in the software without restriction", "hereby granted free of charge"),
-    ("mit", "released under the mit license", "mit license"),
-    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance "
-                 "with the license", "apache license"),
+            "associated documentation files the software to deal in the software without restriction",
+     ("hereby granted free of charge",)),
+    ("mit", "released under the mit license", ("mit license",)),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
+                 "compliance with the license", ("apache license",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met", "source and binary forms"),
-    ("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published "
-            "by the free software foundation", "general public license"),
+            "that the following conditions are met", ("source and binary forms",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted", ("with or without fee",)),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
-     "mozilla public license"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
-     "creative commons attribution"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial license", "attribution noncommercial"),
+     ("mozilla public license",)),
+    *((label, f"this work is licensed under the gnu {kind}general public license version 3", (f"gnu {kind}general public license",))
+      for kind, label in _GNU.items()),
+    *((label, f"you can redistribute it and or modify it under the terms of the gnu {kind}general public license as "
+              "published by the free software foundation", (f"gnu {kind}general public license",))
+      for kind, label in _GNU.items()),
+    *(_creative_commons(terms, label) for terms, label in _ATTRIBUTION.items()),
 )
 
 # Too common in any prose to look up.
@@ -91,8 +111,9 @@ def license_words(docs: DataFrame) -> DataFrame:
     hits = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                     lambda hit: F.array_contains(_strings(vocabulary), hit["word"]))
     line = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
-    proven = F.array_compact(F.array(*(F.when(F.contains(line, F.lit(f" {key} ")), F.lit(number))
-                                       for number, (_, _, key) in enumerate(TEMPLATES))))
+    proven = F.array_compact(F.array(*(
+        F.when(reduce(or_, (F.contains(line, F.lit(f" {key} ")) for key in keys)), F.lit(number))
+        for number, (_, _, keys) in enumerate(TEMPLATES))))
     places = F.map_from_arrays(_strings(BASE_PHRASES), F.array(*map(_places, BASE_PHRASES)))
     return relevant.select(*(c for c in docs.columns if c != "text"), "n_words", places.alias("places"),
                            hits.alias("hits"), proven.alias("proven"))
@@ -114,7 +135,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     (sorted) and ``score``, the best share of a template's words that lines up
     or 1 for a base phrase; columns of these names are replaced.  A text without words has no labels and score 0.
     """
-    docs = docs.drop("n_words", "places", "base_labels", "labels", "score", "hits", "proven")
+    given, docs = docs.drop("text"), pack(docs, "text")
     found = cut_lineage(license_words(docs).withColumn("_row", F.monotonically_increasing_id()))
     weights = word_weights(found)
     ranked = sorted(weights, key=lambda w: (-weights[w], w))
@@ -141,10 +162,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         F.filter(F.map_entries("places"), lambda e: F.size(e["value"]) > 0),
         lambda e: F.create_map(*(F.lit(x) for pair in BASE_PHRASES.items() for x in pair))[e["key"]])))
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("_more", F.array().cast("array<string>"))))
-    kept = [c for c in docs.columns if c != "text"]
-    return (found.join(labelled, "_row", "left").withColumn("base_labels", base)
-            .select(*kept, "n_words", "places", "base_labels", labels.alias("labels"),
-                    F.when(F.size("base_labels") > 0, 1.0).otherwise(F.coalesce("_share", F.lit(0.0))).alias("score")))
+    score = F.when(F.size("base_labels") > 0, 1.0).otherwise(F.coalesce("_share", F.lit(0.0)))
+    marked = found.join(labelled, "_row", "left").withColumn("base_labels", base).withColumns({"labels": labels, "score": score})
+    return unpack(marked, given, "n_words", "places", "base_labels", "labels", "score")
 
 
 def license_report(spark, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import arrow_rows, content_hash, table, utf8
+from vigia.llm.text import arrow_rows, content_hash, pack, table, unpack, utf8
 from vigia.operators.graph import components
 from vigia.session import stored
 
@@ -226,8 +226,9 @@ def drop_near_copies(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILA
     smallest id.  Repeated rows share an id: drop exact copies first."""
     extra = (near_groups(docs, size, similar).where(~F.col("kept"))
              .select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct())
-    return docs.join(extra, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (content_hash(docs["text"]) == F.col("_content")), "left_anti")
+    rows = pack(docs, "doc_id", "text")
+    return unpack(rows.join(extra, rows["doc_id"].eqNullSafe(F.col("_id"))
+                            & (content_hash(rows["text"]) == F.col("_content")), "left_anti"), docs)
 
 
 def near_copy_report(spark, data_dir: str) -> DataFrame:

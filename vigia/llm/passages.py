@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from vigia.llm.text import content_hash, table
+from vigia.llm.text import content_hash, pack, table, unpack
 
 _UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
 # Shorter units recur in unrelated prose.  Alone they never end a passage; in a
@@ -122,10 +122,11 @@ def drop_passages(docs: DataFrame, shortest: int = SHORTEST_PASSAGE) -> DataFram
     rest = F.aggregate("_spans", begin, lambda done, span: F.struct(
         F.concat(done["text"], F.substring("text", done["at"] + 1, span["start"] - done["at"])).alias("text"),
         span["end"].alias("at")), lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    joined = docs.join(spans, _rank(docs["doc_id"], docs["text"]) == F.col("_rank"), "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest).alias("text")
-                           if c == "text" else docs[c] for c in docs.columns),
-                         F.coalesce("_spans", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+    rows = pack(docs, "doc_id", "text")
+    joined = rows.join(spans, _rank(rows["doc_id"], rows["text"]) == F.col("_rank"), "left")
+    cut = joined.withColumns({"text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest),
+                              "removed": F.coalesce("_spans", F.array().cast("array<struct<start:int,end:int>>"))})
+    return unpack(cut, docs, "removed")
 
 
 def repeated_passage_report(spark, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.text import table
+from vigia.llm.text import pack, table, unpack
 
 # The standard library's own regular expression parser.
 _parse = re._parser.parse
@@ -43,6 +43,11 @@ RULES = (
 )
 
 _MOST_STRINGS = 64
+# Trigrams found in a text are bits of whole numbers, so many in each.
+_BITS = 63
+# Spans are listed in pieces of this many, since adding one copies its piece.
+_PIECE = 256
+_SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 
 def _all(queries):
@@ -114,7 +119,8 @@ def _grams(query) -> set[str]:
 def _holds(query, bits: dict[str, int], present: Column) -> Column:
     """Evaluate a query on the set of trigrams found for one text."""
     if isinstance(query, str):
-        return present.bitwiseAND(F.lit(1 << bits[query])) != 0
+        word, bit = divmod(bits[query], _BITS)
+        return F.coalesce(F.get(present, F.lit(word)).bitwiseAND(F.lit(1 << bit)) != 0, F.lit(False))
     parts = [_holds(part, bits, present) for part in query[1]]
     return reduce((lambda a, b: a & b) if query[0] == "and" else (lambda a, b: a | b), parts)
 
@@ -134,8 +140,13 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     gaps = F.split(text, rule.pattern, -1)
     pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    kind = "array<struct<start:int,order:int,end:int,kind:string>>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
+
+    def split(pairs):
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _PIECE)),
+                           lambda i: F.slice(pairs, (i * _PIECE + 1).cast("int"), _PIECE))
+
+    # A transform of one element evaluates it once, however often it is used.
+    pieces = F.flatten(F.transform(F.array(pairs), split))
 
     def step(state, match):
         start = state["at"] + F.length(match["gap"])
@@ -146,7 +157,13 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.array_append(state["found"], span))
                         .otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(pairs, begin, step, lambda state: state["found"])
+    def piece(state, matches):
+        own = F.aggregate(matches, F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("found")), step)
+        return F.transform(F.array(own), lambda o: F.struct(
+            o["at"].alias("at"), F.array_append(state["found"], o["found"]).alias("found")))[0]
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    return F.flatten(F.aggregate(pieces, begin, piece, lambda state: state["found"]))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -154,30 +171,30 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     (a column of that name is replaced).  A null text has none.  Rows with equal text share one index entry, so
     repeated rows and missing ids need no care.
     """
-    docs = docs.drop("secrets")
+    rows = pack(docs, "text")
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     grams = sorted(set().union(*map(_grams, queries.values())))
-    if len(grams) > 63:
-        raise ValueError("the rules need more than 63 trigrams; scan with fewer rules at a time")
     bits = {gram: i for i, gram in enumerate(grams)}
-    body = F.coalesce(docs["text"], F.lit(""))
+    body = F.coalesce(rows["text"], F.lit(""))
     content = F.xxhash64(body)
-    found = (postings(docs.select(content.alias("content"), "text"), grams)
-             .groupBy("content").agg(F.bit_or(F.expr("shiftleft(1L, gram)")).alias("_present")))
+    words = [F.bit_or(F.when(F.floor(F.col("gram") / _BITS) == word, F.expr(f"shiftleft(1L, gram % {_BITS})")).otherwise(F.lit(0).cast("long")))
+             for word in range(-(-len(grams) // _BITS))]
+    found = (postings(rows.select(content.alias("content"), "text"), grams)
+             .groupBy("content").agg(*(word.alias(f"w{i}") for i, word in enumerate(words)))
+             .select("content", F.array(*(f"w{i}" for i in range(len(words)))).alias("_present")))
     indexed = [rule for rule in rules if queries[rule.kind] is not None]
     wanted = [F.when(_holds(queries[rule.kind], bits, F.col("_present")), F.lit(rule.kind))
               for rule in indexed]
     candidates = (found.select(F.col("content").alias("_content"),
                                F.array_compact(F.array(*wanted)).alias("_rules"))
                   .where(F.size("_rules") > 0))
-    joined = docs.withColumn("_own", content).join(candidates, F.col("_own") == F.col("_content"), "left")
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    joined = rows.withColumn("_own", content).join(candidates, F.col("_own") == F.col("_content"), "left")
     spans = []
     for order, rule in enumerate(rules):
         run = (F.array_contains("_rules", rule.kind) if rule in indexed
                else body.rlike(rule.pattern))
-        spans.append(F.when(run, _spans(body, rule, order)).otherwise(none))
-    return joined.select(*(docs[c] for c in docs.columns), F.array_sort(F.concat(*spans)).alias("secrets"))
+        spans.append(F.when(run, _spans(body, rule, order)).otherwise(F.array().cast(_SPANS)))
+    return unpack(joined.withColumn("secrets", F.array_sort(F.concat(*spans))), docs, "secrets")
 
 
 def _written(spans: Column) -> Column:
