@@ -20,7 +20,7 @@ from vigia.operators.ingest import instant, raw_projection
 from vigia.plans import jobs
 from vigia.schemas import ENRICHED_COLUMNS, RAW_COLUMNS
 from vigia.session import cut_lineage, stored, use_utc
-from vigia.sources.listing_pages import data_rows, parse_pages, read_table
+from vigia.sources.listing_pages import data_rows, parse_pages, read_table, stored_pages
 
 # Fixed clock of the stored-table queries, so results are reproducible.
 PIPELINE_NOW = "2025-01-01 00:00:00"
@@ -30,7 +30,7 @@ c = F.col
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "listing_pages")
+    return stored_pages(spark, data_dir)
 
 
 def _activations(spark: SparkSession, data_dir: str) -> DataFrame:

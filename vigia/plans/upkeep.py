@@ -18,7 +18,7 @@ from vigia.plans import jobs
 from vigia.plans.pipeline import PIPELINE_NOW
 from vigia.schemas import CONTENT_COLUMNS, RAW_COLUMNS
 from vigia.session import cut_lineage, stored, use_utc
-from vigia.sources.listing_pages import data_rows, parse_pages, read_table
+from vigia.sources.listing_pages import data_rows, parse_pages, read_table, stored_pages
 
 c = F.col
 
@@ -132,7 +132,7 @@ def coverage_gaps(parsed: DataFrame) -> DataFrame:
 def scrape_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring fetches between which a site may have shown unseen activations."""
     use_utc(spark)
-    return coverage_gaps(cut_lineage(parse_pages(read_table(spark, data_dir, "listing_pages"))))
+    return coverage_gaps(cut_lineage(parse_pages(stored_pages(spark, data_dir))))
 
 
 def pseudonymised(acts: DataFrame, boxes: DataFrame, secret: str) -> DataFrame:

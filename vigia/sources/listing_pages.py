@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing pages, dealt over the session's shuffle partitions.
+
+    Parsing a page costs a hundred times what moving it does, so tasks should
+    get equal shares however the pages are stored.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_table(spark, data_dir, "listing_pages").repartition(partitions, "page_id")
+
+
 def parse_pages(pages: DataFrame, min_cells: int = 6,
                 keep: tuple[str, ...] = PAGE_COLUMNS) -> DataFrame:
     """Parse every page's first table on the executors.
@@ -32,9 +42,8 @@ def parse_pages(pages: DataFrame, min_cells: int = 6,
     has are carried to every output record.  The result has one summary
     record per page (``row_idx`` NULL, with ``has_table`` and ``data_rows``,
     the number of rows after the first) and one record per data row with at
-    least ``min_cells`` td cells.  Rows of one page stay in its task, so no
-    shuffle is needed; a scan with fewer tasks than cores is spread by page id
-    first.  Unless the session sets its own, Arrow batches handed to the
+    least ``min_cells`` td cells.  Pages are parsed where they
+    are: spread those of a few large files first (:func:`stored_pages`).  Unless the session sets its own, Arrow batches handed to the
     parser are capped at 64 MiB.
     """
     carried = [c for c in keep if c in pages.columns]
@@ -42,11 +51,6 @@ def parse_pages(pages: DataFrame, min_cells: int = 6,
     conf = pages.sparkSession.conf
     if conf.get(ARROW_BATCH_BYTES, None) is None:
         conf.set(ARROW_BATCH_BYTES, DEFAULT_BATCH_BYTES)
-    sc = pages.sparkSession.sparkContext
-    if not source.isStreaming and source.rdd.getNumPartitions() < sc.defaultParallelism:
-        # A few large files: spread pages over several tasks per core, so a
-        # task with heavy pages does not hold up the stage.
-        source = source.repartition(3 * sc.defaultParallelism, "page_id")
     parsed_fields = [f for f in PARSED_PAGE_SCHEMA.fields if f.name != "page_id"]
     schema = T.StructType([source.schema[c] for c in carried] + parsed_fields)
     body = partial(html_table.parse_batches, min_cells=min_cells, passthrough=carried)
