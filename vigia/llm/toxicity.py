@@ -28,7 +28,7 @@ SHARPNESS = 8
 _PLAIN = 0.6
 _SPAN = 5
 _PIECE = 20
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 100_000
 _CHUNK = 200_000
 _OFFSETS = [(a, a + b) for a in range(1, _SPAN) for b in range(1, _SPAN - a + 1)]
 _SIGNS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) not in "@$")
