@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from vigia.llm.text import pack, table, unpack, utf8
-from vigia.session import cut_lineage
+from vigia.session import cut_lineage, stored
 
 # Short fingerprints compress well; chance matches only cost a comparison.
 FINGERPRINT_BITS = 44
@@ -116,9 +116,9 @@ def _read_answers(owners: int):
 
 
 def suspects(fingerprints: DataFrame) -> DataFrame:
-    """The distinct values of column ``fingerprint`` that occur more than once."""
-    spark = fingerprints.sparkSession
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The distinct values of column ``fingerprint`` that occur more than once.
+    Owners grow in number with the rows, so that each holds about ``BLOCK`` of them."""
+    owners = fingerprints.count() // BLOCK + 1
     sent = cut_lineage(fingerprints.mapInPandas(_send(owners), _BLOCKS))
     answers = sent.groupBy("owner").applyInPandas(_answer, "block string, owner int, duplicates binary")
     return (sent.join(answers, ["block", "owner"])
@@ -135,15 +135,17 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("text_sha256", "keep_id", "group_size", "kept")
     hashed = docs.withColumn("text_sha256", text_digest("text"))
-    several = suspects(hashed.select(fingerprint(F.col("text_sha256")).alias("fingerprint")))
+    # Stored, so that the planner knows the sizes: while the suspects and their
+    # groups are few it sends them to the texts, which then stay where they are.
+    several = stored(suspects(hashed.select(fingerprint(F.col("text_sha256")).alias("fingerprint"))), "suspects")
     # Grouping by the text itself compares all bytes; equal texts of one task
     # are combined before the shuffle, so a hot text costs one row a task.
     groups = (hashed.select("doc_id", "text_sha256", "text")
               .join(several, fingerprint(F.col("text_sha256")) == several["fingerprint"], "left_semi")
               .groupBy("text_sha256", folded("text").alias("folded"))
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .where(F.col("group_size") > 1)
-              .select(F.col("text_sha256").alias("_digest"), "keep_id", "group_size"))
+              .where(F.col("group_size") > 1))
+    groups = stored(groups.select(F.col("text_sha256").alias("_digest"), "keep_id", "group_size"), "copies")
     keep = F.when(F.col("_digest").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (hashed.join(groups, F.col("text_sha256") == F.col("_digest"), "left")
             .select(*docs.columns, "text_sha256", keep.alias("keep_id"),
