@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+import re
+from base64 import b64encode
+from collections import Counter, defaultdict
+from itertools import product
+from math import isclose, log10
+from zlib import crc32
 
-from vigia.llm import copies
+from pyspark.sql import functions as F
+
+from vigia.llm import copies, scoring
 
 
 def _fold(text: str | None) -> str:
@@ -34,3 +41,32 @@ def test_no_documents(spark, odd):
     none = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     assert copies.mark_copies(none).count() == 0
     assert copies.drop_copies(none).columns == none.columns
+
+
+def test_probabilities_of_all_texts_sum_to_at_most_one(spark, tmp_path):
+    pieces = [b" ", b"a", b"b", b" a"]
+    (tmp_path / scoring.VOCABULARY).write_text("".join(f"{b64encode(p).decode()} {i}\n" for i, p in enumerate(pieces)))
+    words = ["".join(letters) for n in (1, 2, 3) for letters in product("ab", repeat=n)]
+    texts = [" ".join(chosen) for n in (0, 1, 2) for chosen in product(words, repeat=n)]
+    rows = [(text, False) for text in texts] + [("a", True), ("ab", True)] * 50
+    scored = scoring.score_documents(spark.createDataFrame(rows, "text string, learn boolean").coalesce(2),
+                                     F.col("learn"), str(tmp_path / scoring.VOCABULARY))
+    total = sum(10 ** row["score"] for row in scored.where("not learn").collect())
+    assert 0.5 < total <= 1 + 1e-4
+
+
+def test_baseline_scores(spark, odd):
+    rows = _rows(spark, odd)
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", _fold(row["text"])) + [""] for row in rows]
+    held = [row["doc_id"] is not None and crc32(str(row["doc_id"]).encode()) % 5 == 1 for row in rows]
+    counts = Counter(token for own, out in zip(tokens, held) if not out for token in own)
+    n = sum(counts.values())
+    wanted = sorted((row["doc_id"] or -1, out, len(own), sum(token in counts for token in own),
+                     sum(log10((counts[token] + 0.5) / (n + 0.5 * (len(counts) + 1))) for token in own))
+                    for row, own, out in zip(rows, tokens, held))
+    got = scoring.document_scores(spark, odd).collect()
+    found = sorted((r["doc_id"] or -1, r["held_out"], r["n_tokens"], r["n_known"], r["base_score"]) for r in got)
+    assert {r["train_tokens"] for r in got} == {n}
+    assert [row[:4] for row in found] == [row[:4] for row in wanted]
+    assert all(isclose(a[4], b[4], rel_tol=1e-9) for a, b in zip(found, wanted))
+    assert all(r["score"] < 0 for r in got)

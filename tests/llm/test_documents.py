@@ -237,7 +237,7 @@ def test_every_unit_is_scored_once_and_training_helps():
     assert [int((scored[owner == i] < attention.UNITS).sum()) for i in range(4)] == lengths.tolist()
     start = attention.initial(np.bincount(stream, minlength=attention.UNITS))
     trained = attention.train(start, np.repeat(cut, 200, 0), 0.01)
-    assert attention.log10_scores(trained, cut).sum() > 0.6 * attention.log10_scores(start, cut).sum()
+    assert attention.log10_scores(trained, cut)[0].sum() > 0.6 * attention.log10_scores(start, cut)[0].sum()
 
 
 def test_context_tells_apart_ids_of_one_group():
@@ -250,7 +250,7 @@ def test_context_tells_apart_ids_of_one_group():
     within[cut[:, attention.CONTEXT + 1:] < attention.UNITS] = member
     start = attention.initial(np.bincount(stream, minlength=attention.UNITS), np.full((attention.GROUPS, 8), 1 / 8))
     trained = attention.train(attention.train(start, cut, 0.04, within), cut, 0.02, within)
-    inside = attention.log10_scores(trained, cut, member) - attention.log10_scores(trained, cut)
+    inside = attention.log10_scores(trained, cut, member)[0] - attention.log10_scores(trained, cut)[0]
     assert inside[1::2].mean() > np.log10(0.7) and inside[::2].max() == 0
 
 
