@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.operators import people, profiles, quality, regions
+from vigia.operators import people, profiles, publish, quality, regions
 from vigia.plans import jobs
 from vigia import sinks
 from vigia.schemas import RAW_COLUMNS
@@ -184,3 +184,8 @@ def ingest_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_phone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names still holding a phone missed for a space after the area code, with the phone."""
     return quality.unparsed_phone_names(_acts(spark, data_dir))
+
+
+def publishable_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activations per map cell, as fine as ten people behind every cell allow."""
+    return publish.activity_map(_acts(spark, data_dir))

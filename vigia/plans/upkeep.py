@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigia import sinks
 from vigia.functions import calendar, labels
 from vigia.functions.privacy import pseudonym
-from vigia.operators import enrich, ids, regions, sequences
+from vigia.operators import enrich, ids, quality, regions, sequences
 from vigia.operators.ingest import conform_raw_schema, instant, raw_projection
 from vigia.plans import jobs
 from vigia.plans.pipeline import PIPELINE_NOW
@@ -155,3 +155,23 @@ def pseudonymised_export(spark: SparkSession, data_dir: str, secret: str | None
                            secret or secrets.token_hex(32))
     sinks.overwrite_table(shared, "activations_shared", database=jobs.DATABASE)
     return spark.table(sinks.quoted(jobs.qualified(jobs.DATABASE, "activations_shared")))
+
+
+def correct_stored_statuses(pages: DataFrame, table: str) -> int:
+    """Correct the device status of the activations in ``table`` that ``pages`` still
+    show, by the whole word listed there.  ``table`` needs a column ``source_page_id``
+    for the page behind each correction.  Only the dates that the pages show are
+    rewritten; repeating a run changes nothing.  Returns the rows written."""
+    shown = jobs.parsed_rows(pages, ingested_at=c("fetched_at"), extra=("page_id",), whole_word_status=True)
+    return sinks.merge_table(quality.latest_statuses(shown), table, F.to_date("data_hora"), quality.correct_statuses)
+
+
+def repair_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the activations and correct their device status from the listing pages."""
+    use_utc(spark)
+    acts = read_table(spark, data_dir, "activations").select(*RAW_COLUMNS, F.lit(None).cast("long").alias("source_page_id"))
+    name = f"activations_repaired_{uuid.uuid4().hex[:12]}"
+    sinks.overwrite_table(acts, name, database=jobs.DATABASE)
+    table = jobs.qualified(jobs.DATABASE, name)
+    correct_stored_statuses(stored_pages(spark, data_dir), table)
+    return spark.table(sinks.quoted(table))

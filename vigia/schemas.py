@@ -21,6 +21,9 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 # What makes two sightings the same activation: everything but the scrape time.
 CONTENT_COLUMNS = [c for c in RAW_COLUMNS if c != "ingested_at"]
 
+# What tells an activation apart where its device status may have been misread.
+SIGHTING_COLUMNS = [c for c in CONTENT_COLUMNS if c != "mac_status"]
+
 # Enriched activation, in stored order.
 ENRICHED_COLUMNS = [
     "id_registro", "id_usuario", "data_hora", "data_only", "hora",
