@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -261,3 +262,10 @@ def test_large_script_and_deep_nesting(spark):
     assert (has_table, data_rows_, len(kept)) == (True, 1, 1)
     r = one(spark, html)
     assert (r["cliente_nome"], r["cliente_fone"]) == ("Ana", "(00)90000-0001")
+
+
+def test_rows_of_many_pages_are_handed_on_in_parts():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(90)), "html": [page(*[row()] * 100)] * 90})
+    parts = list(html_table.parse_batches([pages], 6, ["page_id"]))
+    assert sum(part.num_rows for part in parts) == 90 * 101
+    assert max(part.num_rows for part in parts) < 3000
