@@ -264,6 +264,16 @@ def test_large_script_and_deep_nesting(spark):
     assert (r["cliente_nome"], r["cliente_fone"]) == ("Ana", "(00)90000-0001")
 
 
+@pytest.mark.parametrize("cell", [
+    "a", " a &amp; b ", "<b>x</b>y<br/>z", "x</b>y", "x</br>y", "<b><i>x</b>y</i>z", "<TD>x", "<!-- n -->x", "x<td>y",
+    "<a title=' href=\"q\"' HREF='z'>m</a>", '<a href="?a=1&amp;b=2">m</a><a href="n">', "<a href>m</a>", '<img src="u"/>',
+    "<script>'<td>'</script>x", "<table><tr><td>n</td></tr></table>", "</td><td>x</tr><tr><td>y", "a < b"])
+def test_simple_markup_is_read_like_any_other(cell):
+    for html in (page(f"<tr><td>{cell}</td></tr>"), page(f"<tr><td>{cell}<tr><td>next"),
+                 "<script>'<table><tr><td>s'</script>" + page(f"<tbody><tr><td>{cell}</tr></tbody>")):
+        assert html_table.table_rows(html, 1) == html_table._any_rows(html, 1)
+
+
 def test_rows_of_many_pages_are_handed_on_in_parts():
     pages = pa.RecordBatch.from_pydict({"page_id": list(range(90)), "html": [page(*[row()] * 100)] * 90})
     parts = list(html_table.parse_batches([pages], 6, ["page_id"]))
