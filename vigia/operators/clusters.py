@@ -23,7 +23,6 @@ Components of the cube graph come from :mod:`vigia.operators.graph`.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions import geo
 from vigia.operators.graph import components
+from vigia.session import stored
 
 c = F.col
 SUB = 8
@@ -51,11 +51,19 @@ def _block(cell):
             + F.shiftright(k, 4))
 
 
-def _neighbour(reach: int = 2):
-    """One array per neighbouring cube offset, up to ``reach`` cubes per axis;
-    exploded, each row fans out to a constant number of neighbours."""
-    offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=3) if o != (0, 0, 0)]
-    return F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]))
+def _neighbours(cells):
+    """Pairs ``cell``, ``ncell`` of different occupied cubes at most two apart per axis.
+
+    Cubes look each other up by blocks of 8 x 8 x 8, so each is sent to eight blocks
+    at most, and positions only ever to cubes that are occupied."""
+    near, far = cells, cells.select(*(c(x).alias(f"n{x}") for x in cells.columns))
+    for axis in ("x", "y", "z"):
+        ends = (F.floor((c(f"c{axis}") + reach) / 8) for reach in (-2, 2))
+        near = near.withColumn(f"b{axis}", F.explode(F.array_distinct(F.array(*ends))))
+        far = far.withColumn(f"b{axis}", F.floor(c(f"nc{axis}") / 8))
+    within = [F.abs(c(f"c{axis}") - c(f"nc{axis}")) <= 2 for axis in ("x", "y", "z")]
+    return (near.join(far, ["bx", "by", "bz"]).where(within[0] & within[1] & within[2] & (c("cell") != c("ncell")))
+            .select("cell", "ncell"))
 
 
 def position_clusters(acts: DataFrame, radius_km: float = 0.1, min_weight: int = 5) -> DataFrame:
@@ -70,14 +78,14 @@ def position_clusters(acts: DataFrame, radius_km: float = 0.1, min_weight: int =
         points = (points.withColumn(f"c{axis}", F.floor(c(axis) / side))
                   .withColumn(f"s{axis}", F.floor(c(axis) / sub)))
     points = points.withColumn("cell", _cell_id(c("cx"), c("cy"), c("cz")))
-    cells = points.groupBy("cell").agg(F.sum("weight").alias("cell_weight"))
-    placed = points.join(cells, "cell")
+    cells = points.groupBy("cell", "cx", "cy", "cz").agg(F.sum("weight").alias("cell_weight"))
+    placed = points.join(cells.select("cell", "cell_weight"), "cell")
+    neighbours = stored(_neighbours(cells.select("cell", "cx", "cy", "cz")), "cluster-cubes")
 
     # Core test: heavy cubes wholesale; light cubes' positions against neighbours.
     light = placed.where(c("cell_weight") < min_weight)
-    probes = light.select("latitude", "longitude", "cx", "cy", "cz", _neighbour().alias("o")).select(
-        c("latitude").alias("plat"), c("longitude").alias("plon"),
-        _cell_id(c("cx") + c("o")[0], c("cy") + c("o")[1], c("cz") + c("o")[2]).alias("ncell"))
+    probes = light.join(neighbours, "cell").select(
+        c("latitude").alias("plat"), c("longitude").alias("plon"), "ncell")
     near = (probes.join(points.select(c("cell").alias("ncell"), c("latitude").alias("qlat"),
                                       c("longitude").alias("qlon"), c("weight").alias("qw")), "ncell")
             .where(geo.haversine_km(c("plat"), c("plon"), c("qlat"), c("qlon")) <= radius_km))
@@ -90,12 +98,10 @@ def position_clusters(acts: DataFrame, radius_km: float = 0.1, min_weight: int =
 
     # Links between neighbouring cubes through occupied sub-cubes.
     subs = cores.groupBy("cell", "cx", "cy", "cz", "sx", "sy", "sz").agg(F.count(F.lit(1)).alias("n"))
-    a = subs.select(*[c(col).alias("a_" + col) for col in subs.columns], _neighbour().alias("o"))
+    a = subs.select(*[c(col).alias("a_" + col) for col in subs.columns])
     b = subs.select(*[c(col).alias("b_" + col) for col in subs.columns])
-    pairs = (a.withColumn("b_cell", _cell_id(c("a_cx") + c("o")[0], c("a_cy") + c("o")[1],
-                                             c("a_cz") + c("o")[2]))
-             .where(c("a_cell") < c("b_cell"))
-             .join(b, "b_cell"))
+    once = neighbours.where(c("cell") < c("ncell")).select(c("cell").alias("a_cell"), c("ncell").alias("b_cell"))
+    pairs = a.join(once, "a_cell").join(b, "b_cell")
 
     def gap(lo_a, lo_b):
         # Least and greatest distance along one axis between two sub-cubes.
