@@ -5,7 +5,9 @@ Every page, name, phone and device below is made up for the tests.
 
 from __future__ import annotations
 
+import cProfile
 import datetime as dt
+import random
 
 import pyarrow as pa
 import pytest
@@ -279,3 +281,22 @@ def test_rows_of_many_pages_are_handed_on_in_parts():
     parts = list(html_table.parse_batches([pages], 6, ["page_id"]))
     assert sum(part.num_rows for part in parts) == 90 * 101
     assert max(part.num_rows for part in parts) < 3000
+
+
+def test_rows_of_random_markup_are_read_like_any_other():
+    # Made up: tags in any order, as sloppy templates may write them.
+    parts = ["<td>", "</td>", "<tr>", "</tr>", "<th>", "</th>", "<tbody>", "<b>", "</b>", "<b/>", "<br>", "</br>", "text", "a&amp;b",
+             "<a href='x&amp;y'>", "<A title=\"q\" HREF=\"z\">", "</a >", "<img src=\"k\"/>", "<TD>", "<!-- c -->", "<", "<td a=\"</table>\">"]
+    draw, simple = random.Random(3), 0
+    for _ in range(20_000):
+        html = f"<table>{HEADER}<tr><td>{''.join(draw.choices(parts, k=3))}</td></tr></table>"
+        found = html_table._simple_rows(html, 1)
+        simple += found is not None
+        assert found is None or found == html_table._any_rows(html, 1), html
+    assert simple > 500
+
+
+def test_most_cells_are_read_without_regular_expressions():
+    profile = cProfile.Profile()
+    profile.runcall(html_table.table_rows, page(*[row()] * 1000), 6)
+    assert sum(entry.callcount for entry in profile.getstats() if "re.Pattern" in str(entry.code)) < 1.5 * 6000
