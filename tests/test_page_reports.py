@@ -67,3 +67,8 @@ def test_site_fetch_health(spark):
     assert got[URL_A]["mean_minutes_between_fetches"] == 30.0
     assert (got[URL_B]["fetches"], got[URL_B]["empty_tables"], got[URL_B]["kept_rows"]) == (1, 1, 0)
     assert got[URL_B]["mean_minutes_between_fetches"] is None
+
+
+def test_parsed_pages_are_read_by_column(spark, sf001):
+    plan = pipeline.new_rows_per_fetch(spark, sf001)._jdf.queryExecution().toString()
+    assert "ExistingRDD" not in plan and "parsed-pages" in plan

@@ -132,7 +132,7 @@ def coverage_gaps(parsed: DataFrame) -> DataFrame:
 def scrape_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring fetches between which a site may have shown unseen activations."""
     use_utc(spark)
-    return coverage_gaps(cut_lineage(parse_pages(stored_pages(spark, data_dir))))
+    return coverage_gaps(stored(parse_pages(stored_pages(spark, data_dir)), "parsed-pages"))
 
 
 def pseudonymised(acts: DataFrame, boxes: DataFrame, secret: str) -> DataFrame:
