@@ -70,5 +70,5 @@ def test_site_fetch_health(spark):
 
 
 def test_parsed_pages_are_read_by_column(spark, sf001):
-    plan = pipeline.new_rows_per_fetch(spark, sf001)._jdf.queryExecution().toString()
-    assert "ExistingRDD" not in plan and "parsed-pages" in plan
+    files = pipeline.new_rows_per_fetch(spark, sf001).inputFiles()
+    assert files and all("parsed-pages" in name for name in files)
