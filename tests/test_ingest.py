@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigia.operators.ingest import instant
 from vigia.plans import jobs
+from vigia.session import stored
 from vigia.sources import html_table
 from vigia.sources.listing_pages import data_rows, parse_pages
 
@@ -240,6 +241,15 @@ def test_no_table_anywhere_fails_and_keeps_stored_rows(spark):
     assert spark.table(f"default.{table}").count() == 1
 
 
+def test_ingest_stores_finished_fields_not_cells(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "stored", lambda df, label: kept.append(df.columns) or stored(df, label))
+    pages = _pages_df(spark, [page(row(), row()), "<p>x</p>"])
+    assert jobs.ingest(pages, "ingest_fields", "default", extra=("page_id",)) == 2
+    assert kept and all("cells" not in columns for columns in kept)
+    assert spark.table("default.ingest_fields").columns[10:] == ["page_id"]
+
+
 def test_parse_summaries_report_every_page(spark):
     parsed = parse_pages(_pages_df(spark, [page(row()), "<p>x</p>", None]))
     summary = {r["page_id"]: (r["has_table"], r["data_rows"])
