@@ -13,10 +13,14 @@ from vigia.llm.copies import drop_copies
 from vigia.llm.leaks import drop_leaks
 from vigia.llm.mixing import mix_sources
 from vigia.llm.near import drop_near_copies
-from vigia.llm.text import table
+from vigia.llm.text import arrow_rows, table
 from vigia.llm.toxicity import drop_toxic
 from vigia.session import work_path
 
+# Whole texts that a Python worker receives at once, to spare memory: Spark's
+# default is 10,000.
+TEXTS_AT_ONCE = 1000
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -57,6 +61,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         stored = work_path(spark, f"corpus-{name}")
-        stage(spark, docs, data_dir).write.parquet(stored)
+        with arrow_rows(spark, TEXTS_AT_ONCE):
+            stage(spark, docs, data_dir).write.parquet(stored)
         docs = spark.read.parquet(stored)
     return docs

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,3 +283,14 @@ def test_pipeline_keeps_any_columns(spark, sf001, tmp_path):
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert set(odd.columns) < set(mixed.columns) and 0 < mixed.count() <= 150
     assert {tuple(r) for r in mixed.select("_id", "_content", "removed", "_digest").distinct().collect()} == {("x", "y", "z", 1)}
+
+
+def test_pipeline_stages_get_few_texts_at_once(spark, tmp_path, monkeypatch):
+    def sizes(spark, docs, data_dir):
+        return docs.coalesce(1).select("text").mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long")
+
+    spark.range(4000).selectExpr("id AS doc_id", "'x' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    found = [row["n"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 4000 and max(found) <= corpus_pipeline.TEXTS_AT_ONCE
